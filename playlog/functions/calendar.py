@@ -23,6 +23,16 @@ def utc_wall_time(ts: Column | str = "ts") -> Column:
     return F.when(c.rlike(TS_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def utc_instant(ts: Column | str = "ts") -> Column:
+    """``ts`` text as an instant (``timestamp``) read in UTC, whatever the session zone; NULL when unreadable.
+
+    Event-time operators (watermarks, windows) need this type.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    text = F.concat(F.regexp_extract(c, TS_PATTERN, 1), F.lit("T"), F.regexp_extract(c, TS_PATTERN, 2), F.lit("Z"))
+    return F.when(c.rlike(TS_PATTERN), text.try_cast("timestamp"))
+
+
 def calendar_columns(wall: Column) -> dict[str, Column]:
     """The seven calendar columns of a UTC wall-clock ``timestamp_ntz``."""
     date = F.to_date(wall)
