@@ -47,7 +47,8 @@ def listening_sessions(p: DataFrame, gap_minutes: int = 30, bucket: str = "hour"
     x = x.join(ends, ["account_id", "_b"])
     prev = F.coalesce(F.col("_prev"), F.col("_before"))
     x = x.withColumn("_start", F.when(prev.isNull() | ((F.col("_t") - prev) > gap), F.col("_t")))
-    x = x.withColumn("_open", F.max("_start").over(in_bucket.rowsBetween(_UNBOUNDED, Window.currentRow)))
+    # A range frame includes every play at the same instant, whatever order peers are in.
+    x = x.withColumn("_open", F.max("_start").over(in_bucket.rangeBetween(_UNBOUNDED, Window.currentRow)))
 
     carry = (
         x.groupBy("account_id", "_b").agg(F.max("_start").alias("_latest"))
