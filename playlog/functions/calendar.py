@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playlog.schema import TS_PATTERN
+from playlog.schema import TS_LOCAL_PART
 
 
 def utc_wall_time(ts: Column | str = "ts") -> Column:
@@ -17,10 +17,11 @@ def utc_wall_time(ts: Column | str = "ts") -> Column:
 
     Accepts 'T' or a space between date and time, an optional fraction and an
     optional 'Z' or '+00:00'. Impossible dates such as 30 February give NULL.
+    One regular expression keeps the accepted text, or gives '' for any other
+    text, which the cast turns into NULL.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
-    text = F.concat_ws(" ", F.regexp_extract(c, TS_PATTERN, 1), F.regexp_extract(c, TS_PATTERN, 2))
-    return F.when(c.rlike(TS_PATTERN), text.try_cast("timestamp_ntz"))
+    return F.regexp_extract(c, TS_LOCAL_PART, 1).try_cast("timestamp_ntz")
 
 
 def utc_instant(ts: Column | str = "ts") -> Column:
@@ -29,8 +30,7 @@ def utc_instant(ts: Column | str = "ts") -> Column:
     Event-time operators (watermarks, windows) need this type.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
-    text = F.concat(F.regexp_extract(c, TS_PATTERN, 1), F.lit("T"), F.regexp_extract(c, TS_PATTERN, 2), F.lit("Z"))
-    return F.when(c.rlike(TS_PATTERN), text.try_cast("timestamp"))
+    return F.concat(F.regexp_extract(c, TS_LOCAL_PART, 1), F.lit("Z")).try_cast("timestamp")
 
 
 def calendar_columns(wall: Column) -> dict[str, Column]:

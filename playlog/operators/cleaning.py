@@ -36,8 +36,14 @@ def select_columns(df: DataFrame, columns: Sequence[str] = PLAY_COLUMNS) -> Data
 
 
 def drop_incomplete(df: DataFrame, required: Sequence[str] = NAME_COLUMNS) -> DataFrame:
-    """Drop rows where any required column is NULL; empty strings stay."""
-    return df.na.drop("any", subset=list(required))
+    """Drop rows where any required column is NULL; empty strings stay.
+
+    Written as ``IS NOT NULL`` conditions so the Parquet scan receives them.
+    """
+    keep = F.lit(True)
+    for c in required:
+        keep = keep & F.col(c).isNotNull()
+    return df.where(keep)
 
 
 def fill_flag(df: DataFrame, column: str = "skipped", value: bool = False) -> DataFrame:
@@ -88,5 +94,6 @@ def curate(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         .transform(drop_incomplete)
         .transform(fill_flag)
     )
-    wall = utc_wall_time("ts")
-    return df.withColumns(calendar_columns(wall)).select(*PLAYS_COLUMNS, *extra)
+    # The parsed time is its own column so the text is parsed once per row, not once per calendar column.
+    timed = df.withColumn("_wall", utc_wall_time("ts"))
+    return timed.withColumns(calendar_columns(F.col("_wall"))).select(*PLAYS_COLUMNS, *extra)

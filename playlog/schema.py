@@ -64,6 +64,8 @@ PLATFORM_RULES: list[tuple[str, str]] = [("windows", "Windows"), ("android", "An
 # Accepted ``ts`` text: ISO-8601 UTC date-time with 'T' or a space, optional
 # fraction of a second, optional 'Z' or '+00:00'.
 TS_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|\+00:00)?$"
+# The same text with the date-time part as the one group and the UTC marker outside it.
+TS_LOCAL_PART = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|\+00:00)?$"
 
 # Table file names inside a data folder.
 LISTEN_EVENTS = "listen_events"
