@@ -18,3 +18,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    For small tables of large rows, such as export files held as text, where
+    per-row work dwarfs moving the rows. Inputs that already have enough
+    partitions are left alone, so large inputs are not shuffled.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -32,30 +32,34 @@ def listening_sessions(p: DataFrame, gap_minutes: int = 30, bucket: str = "hour"
 
     Plays at the same instant share a session. Returns ``(account_id,
     session_start, session_end, plays, listened_ms)`` with UTC wall times.
+
+    Inside a bucket, whether a play starts a session depends only on the play
+    before it in the same bucket, except for the bucket's first play. So one
+    summary per bucket (first and last play, last start found inside) is
+    enough to decide the first plays and to carry the open session forward.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    x = timed_plays(p, bucket).select("account_id", "_t", "_b", "ms_played")
     in_bucket = Window.partitionBy("account_id", "_b").orderBy("_t")
     across = Window.partitionBy("account_id").orderBy("_b")
 
+    x = timed_plays(p, bucket).select("account_id", "_t", "_b", "ms_played")
     x = x.withColumn("_prev", F.lag("_t").over(in_bucket))
-    ends = (
-        x.groupBy("account_id", "_b").agg(F.max("_t").alias("_last"))
-        .withColumn("_before", F.lag("_last").over(across))
-        .drop("_last")
-    )
-    x = x.join(ends, ["account_id", "_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_before"))
-    x = x.withColumn("_start", F.when(prev.isNull() | ((F.col("_t") - prev) > gap), F.col("_t")))
-    # A range frame includes every play at the same instant, whatever order peers are in.
-    x = x.withColumn("_open", F.max("_start").over(in_bucket.rangeBetween(_UNBOUNDED, Window.currentRow)))
+    x = x.withColumn("_inner", F.when(F.col("_prev").isNotNull() & ((F.col("_t") - F.col("_prev")) > gap), F.col("_t")))
 
-    carry = (
-        x.groupBy("account_id", "_b").agg(F.max("_start").alias("_latest"))
+    before = F.lag("_last").over(across)
+    buckets = (
+        x.groupBy("account_id", "_b")
+        .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_inner").alias("_last_inner"))
+        .withColumn("_first_starts", before.isNull() | ((F.col("_first") - before) > gap))
+        .withColumn("_latest", F.coalesce("_last_inner", F.when(F.col("_first_starts"), F.col("_first"))))
         .withColumn("_carry", F.last("_latest", ignorenulls=True).over(across.rowsBetween(_UNBOUNDED, -1)))
-        .drop("_latest")
+        .select("account_id", "_b", "_first_starts", "_carry")
     )
-    x = x.join(carry, ["account_id", "_b"]).withColumn("session_start", F.coalesce("_open", "_carry"))
+    x = x.join(buckets, ["account_id", "_b"])
+    start = F.coalesce(F.col("_inner"), F.when(F.col("_prev").isNull() & F.col("_first_starts"), F.col("_t")))
+    # A range frame includes every play at the same instant, whatever order peers are in.
+    x = x.withColumn("_open", F.max(start).over(in_bucket.rangeBetween(_UNBOUNDED, Window.currentRow)))
+    x = x.withColumn("session_start", F.coalesce("_open", "_carry"))
     return x.groupBy("account_id", "session_start").agg(
         F.max("_t").alias("session_end"),
         F.count(F.lit(1)).alias("plays"),
