@@ -18,7 +18,7 @@ def _pairs():
         for attr in dir(mod):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 fn = getattr(mod, attr[: -len("_SQL")].lower(), None)
-                if callable(fn):
+                if callable(fn) and getattr(fn, "__module__", "") == mod.__name__:
                     found.append(pytest.param(fn, getattr(mod, attr), id=f"{m}.{fn.__name__}"))
     return found
 
