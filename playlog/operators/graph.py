@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.sources.tables import checkpoint_root
+
 
 def pagerank(
     edges: DataFrame,
@@ -29,6 +31,7 @@ def pagerank(
     their score uniformly. Iterates until the L1 change of one step is below
     ``tol``, measured every ``checkpoint_every`` steps.
     """
+    checkpoint_root(edges.sparkSession)
     out = edges.groupBy(src).agg(F.sum(weight).alias("_out"))
     links = (
         edges.join(out, src).select(F.col(src).alias("_s"), F.col(dst).alias("_d"),

@@ -15,6 +15,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlog.sources.tables import checkpoint_root
+
 # Categorical and numeric inputs of the skip model; ``skipped`` itself is never a feature.
 SKIP_CATEGORIES = ["reason_end", "reason_start", "platform", "conn_country"]
 SKIP_NUMBERS = ["log_ms", "shuffle_f", "offline_f", "hour_f", "day_num_f"]
@@ -84,6 +86,7 @@ def recommend_artists(p: DataFrame, k: int = 10, light_limit: int = 200, rank: i
     many candidates as artists it has played: listeners with at most
     ``light_limit`` played artists in one pass, the rest in a second.
     """
+    checkpoint_root(p.sparkSession)
     counts = p.groupBy("account_id", "artist_name").agg(F.count(F.lit(1)).alias("plays"))
     users = dense_ids(counts, "account_id", "user")
     items = dense_ids(counts, "artist_name", "item")
@@ -125,6 +128,7 @@ def listening_shape(p: DataFrame) -> DataFrame:
 
 def taste_clusters(p: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """``(account_id, cluster)``: listeners grouped by the weekday-hour shape of their listening."""
+    checkpoint_root(p.sparkSession)
     shapes = listening_shape(p).checkpoint()
     n = shapes.count()
     if n == 0:

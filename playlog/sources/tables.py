@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job files: the session's ``spark.checkpoint.dir``.
+
+    The folder is also registered with the SparkContext so ``DataFrame.checkpoint``
+    uses it. Only when the setting is missing and Spark runs in local mode (one
+    machine is the whole cluster) is a fresh temporary folder used instead;
+    on a cluster a missing setting is an error.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="playlog-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for files a job must keep, under the session's checkpoint folder.
 
-    The folder is the cluster-wide ``spark.checkpoint.dir`` so every executor
-    sees it and it survives lost executors. It must be set on the session.
+    Every executor sees it and it survives lost executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
-    return posixpath.join(root.rstrip("/"), "playlog", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return posixpath.join(checkpoint_root(spark).rstrip("/"), "playlog", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def save_table(
