@@ -111,10 +111,11 @@ def peak_day_by_plays(p: DataFrame, k: int = 1) -> DataFrame:
 
 
 def peak_day_by_time(p: DataFrame, k: int = 1) -> DataFrame:
+    """The date with the most hours and its weekday name, formatted only for the rows kept."""
     return (
-        p.groupBy("date", "day").agg(played_hours(2).alias("ms_played_hr"))
+        p.groupBy("date").agg(played_hours(2).alias("ms_played_hr"))
         .orderBy(F.desc_nulls_last("ms_played_hr"), F.asc_nulls_last("date")).limit(k)
-        .select(day_label("date").alias("date"), "day", "ms_played_hr")
+        .select(day_label("date").alias("date"), F.date_format("date", "EEEE").alias("day"), "ms_played_hr")
     )
 
 
@@ -127,9 +128,17 @@ def daily_hours_in_years(p: DataFrame, years: Sequence[int] = (2023, 2024)) -> D
 
 
 def _by_bucket(p: DataFrame, order_key: str, label: str, measure: Column, name: str) -> DataFrame:
+    """Aggregate per calendar number, then name it.
+
+    Grouping on the number alone and formatting one date per group keeps the
+    name formatting out of the per-row work; every date of a group has the
+    same weekday or month name.
+    """
+    fmt = {"day": "EEEE", "month": "MMMM"}[label]
     return (
-        p.groupBy(order_key, label).agg(measure.alias(name))
-        .orderBy(F.asc_nulls_first(order_key)).drop(order_key)
+        p.groupBy(order_key).agg(measure.alias(name), F.any_value("date").alias("_date"))
+        .orderBy(F.asc_nulls_first(order_key))
+        .select(F.date_format("_date", fmt).alias(label), name)
     )
 
 
@@ -166,8 +175,9 @@ def hours_by_platform(p: DataFrame) -> DataFrame:
 def minutes_by_weekday_hour(p: DataFrame) -> DataFrame:
     """Total minutes per weekday and hour, for a heat map (not an average)."""
     return (
-        p.groupBy("day_num", "day", "hour").agg(played_minutes(0).alias("min_played"))
-        .orderBy(F.asc_nulls_first("day_num"), F.asc_nulls_first("hour")).drop("day_num")
+        p.groupBy("day_num", "hour").agg(played_minutes(0).alias("min_played"), F.any_value("date").alias("_date"))
+        .orderBy(F.asc_nulls_first("day_num"), F.asc_nulls_first("hour"))
+        .select(F.date_format("_date", "EEEE").alias("day"), "hour", "min_played")
     )
 
 
@@ -178,10 +188,10 @@ def minutes_by_hour(p: DataFrame) -> DataFrame:
 def hours_by_year_month(p: DataFrame) -> DataFrame:
     return (
         p.where(F.col("date").isNotNull())
-        .groupBy("year", "month_num", "month")
-        .agg(_plays().alias("plays"), played_hours(1).alias("hours"))
-        .select("year", "month_num", "month", "plays", "hours")
+        .groupBy("year", "month_num")
+        .agg(_plays().alias("plays"), played_hours(1).alias("hours"), F.any_value("date").alias("_date"))
         .orderBy("year", "month_num")
+        .select("year", "month_num", F.date_format("_date", "MMMM").alias("month"), "plays", "hours")
     )
 
 
