@@ -23,7 +23,7 @@ LISTENING_SESSIONS_SQL = PLAYS_SQL + f"""
 , x AS (SELECT account_id, ms_played, {SQL_WALL} AS t FROM plays WHERE date IS NOT NULL),
 s AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS st
       FROM x WINDOW w AS (PARTITION BY account_id ORDER BY t)),
-g AS (SELECT *, sum(st) OVER (PARTITION BY account_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM s)
+g AS (SELECT *, sum(st) OVER (PARTITION BY account_id ORDER BY t RANGE UNBOUNDED PRECEDING) AS sid FROM s)
 SELECT account_id, min(t) AS session_start, max(t) AS session_end, count(*) AS plays,
        CAST(sum(ms_played) AS BIGINT) AS listened_ms
 FROM g GROUP BY account_id, sid
