@@ -31,17 +31,23 @@ def pagerank(
     their score uniformly. Iterates until the L1 change of one step is below
     ``tol``, measured every ``checkpoint_every`` steps.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    # Edges hashed by source and nodes by id, with one partition count, so each
+    # step joins scores to edges without moving edges and only shuffles contributions.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = edges.groupBy(src).agg(F.sum(weight).alias("_out"))
     links = (
         edges.join(out, src).select(F.col(src).alias("_s"), F.col(dst).alias("_d"),
                                     (F.col(weight) / F.col("_out")).alias("_p"))
+        .repartition(parts, "_s")
         .checkpoint()
     )
     nodes = (
         edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
         .join(out.select(F.col(src).alias("node"), F.lit(False).alias("dangling")), "node", "left")
         .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+        .repartition(parts, "node")
         .checkpoint()
     )
     n = nodes.count()
