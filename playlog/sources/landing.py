@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from playlog.schema import EXPORT_SCHEMA
 
 
-def _plain_path(folder: str) -> str:
+def plain_path(folder: str) -> str:
     """A folder as it appears inside listed paths: scheme and authority removed."""
     if "://" in folder:
         folder = "/" + folder.split("://", 1)[1].split("/", 1)[-1]
@@ -28,7 +28,7 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFr
     Returns ``(path, length, modification_time)`` with ``path`` relative to
     ``folder``. File contents are never read.
     """
-    base = _plain_path(folder) + "/"
+    base = plain_path(folder) + "/"
     listed = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)

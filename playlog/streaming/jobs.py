@@ -16,7 +16,7 @@ from playlog.functions.calendar import utc_instant, utc_wall_time
 from playlog.operators import ingest as ing
 from playlog.operators.cleaning import curate
 from playlog.schema import IDENTITY_COLUMNS
-from playlog.sources.landing import _plain_path
+from playlog.sources.landing import plain_path
 from playlog.streaming.io import batch_writer, file_text_stream, run_available, upsert_snapshot
 
 
@@ -97,7 +97,7 @@ def ingest_landing_stream(
     ``file_id``. Records go to ``out/records``; malformed files are listed
     with their reason and body under ``out/quarantine`` and never retried.
     """
-    base = _plain_path(folder) + "/"
+    base = plain_path(folder) + "/"
     files = file_text_stream(spark, posixpath.join(folder, pattern))
     rel = F.expr(f"substr(file_path, locate('{base}', file_path) + {len(base)})")
     tagged = files.withColumn("path", rel).join(catalog.select("path", "account_id", "file_id"), "path")
