@@ -21,9 +21,9 @@ def skip_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = history(spark, data_dir).where(F.col("skipped").isNotNull())
     p = curate(raw, extra=["conn_country", "offline"]).where(F.col("date").isNotNull())
     base = work_dir(spark, "skip-model")
-    data_dir_out = posixpath.join(base, "plays")
-    p.write.mode("overwrite").parquet(data_dir_out)
-    p = spark.read.parquet(data_dir_out)
+    staged = posixpath.join(base, "plays")
+    p.write.mode("overwrite").parquet(staged)
+    p = spark.read.parquet(staged)
     train = p.where(F.col("date") < F.lit("2024-01-01").cast("date"))
     test = p.where(F.col("year") == 2024)
     model = models.train_skip_model(train)

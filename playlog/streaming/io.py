@@ -30,10 +30,18 @@ def file_text_stream(spark: SparkSession, pattern: str, max_files_per_trigger: i
     return reader.load(pattern).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
 
 
-def run_available(query_builder, checkpoint: str) -> None:
-    """Process everything available now, then stop; progress and state stay in ``checkpoint``."""
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def run_available(query_builder, checkpoint: str, every: str | None = None):
+    """Start a streaming query whose progress and state stay in ``checkpoint``.
+
+    By default it processes everything available now, then stops, and returns
+    None. With ``every`` (for example ``"1 minute"``) it keeps running with that
+    trigger interval and the running query is returned.
+    """
+    builder = query_builder.option("checkpointLocation", checkpoint)
+    if every:
+        return builder.trigger(processingTime=every).start()
+    builder.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 # Snapshot versions are folders v=<batch id>; a replayed batch rewrites its own version.

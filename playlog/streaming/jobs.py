@@ -78,19 +78,30 @@ def session_totals(plays: DataFrame, gap: str = "30 minutes", lateness: str = "1
     )
 
 
-def append_to_folder(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Append a stream to a Parquet folder; the sink's log makes each row land exactly once."""
-    run_available(stream.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
+def append_to_folder(stream: DataFrame, out: str, checkpoint: str, every: str | None = None):
+    """Append a stream to a Parquet folder; the sink's log makes each row land exactly once.
+
+    Runs until the available input is done, or keeps running every ``every``.
+    """
+    writer = stream.writeStream.format("parquet").outputMode("append").option("path", out)
+    return run_available(writer, checkpoint, every)
 
 
-def upsert_to_snapshot(aggregate: DataFrame, keys: list[str], out: str, checkpoint: str) -> None:
+def upsert_to_snapshot(aggregate: DataFrame, keys: list[str], out: str, checkpoint: str, every: str | None = None):
     """Write updated aggregate rows into a keyed snapshot, replacing the rows of their keys."""
-    run_available(aggregate.writeStream.outputMode("update").foreachBatch(upsert_snapshot(out, keys)), checkpoint)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert_snapshot(out, keys))
+    return run_available(writer, checkpoint, every)
 
 
 def ingest_landing_stream(
-    spark: SparkSession, folder: str, catalog: DataFrame, out: str, checkpoint: str, pattern: str = "*/*/*.json"
-) -> None:
+    spark: SparkSession,
+    folder: str,
+    catalog: DataFrame,
+    out: str,
+    checkpoint: str,
+    pattern: str = "*/*/*.json",
+    every: str | None = None,
+):
     """Load export files as they land in ``folder``, each once, tagging records with their file's ids.
 
     ``catalog`` maps landing-relative ``path`` to ``account_id`` and
@@ -109,4 +120,4 @@ def ingest_landing_stream(
         quarantine(checked.where(F.col("reason").isNotNull()).select("file_id", "path", "reason", "body"), batch_id)
         checked.unpersist()
 
-    run_available(tagged.writeStream.foreachBatch(load), checkpoint)
+    return run_available(tagged.writeStream.foreachBatch(load), checkpoint, every)

@@ -88,3 +88,15 @@ def test_daily_totals_match_batch(spark, small_dir, scratch):
             if r.date is not None}
     assert got == want
     assert reports.total_plays(p).first()[0] >= sum(got.values())
+
+
+def test_continuous_trigger_returns_running_query(spark, small_dir, scratch):
+    base = os.path.join(scratch, "stream_continuous")
+    out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
+    stream = jobs.curated(history_stream(spark, small_dir, glob="listen_events.parquet"))
+    query = jobs.append_to_folder(stream, out, ck, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(out).count() == curate(raw_history(spark, small_dir)).count()
