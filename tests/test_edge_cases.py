@@ -40,6 +40,7 @@ def test_inferred_schema_with_all_null_flag(spark, scratch):
 
 
 def test_unreadable_ts_and_empty_names_are_kept(spark):
+    # Made-up raw rows with unreadable times and empty names.
     rows = [
         ("junk", "", "album", "track"),
         ("2022-02-30T10:00:00Z", "artist", "", "track"),

@@ -12,6 +12,7 @@ from tests.test_sequences import brute_sessions, brute_transitions
 
 BASE = dt.datetime(2024, 3, 30, 22, 0, 0)
 
+# Generated, made-up plays of three accounts over six hours.
 plays_strategy = st.lists(
     st.tuples(
         st.integers(1, 3),                       # account
