@@ -60,11 +60,18 @@ def hourly_totals(plays: DataFrame, lateness: str = "1 hour") -> DataFrame:
     )
 
 
-def session_totals(plays: DataFrame, gap: str = "30 minutes", lateness: str = "1 hour") -> DataFrame:
-    """Listening sessions per account from event-time session windows, emitted once closed."""
+def session_totals(plays: DataFrame, gap_minutes: int = 30, lateness: str = "1 hour") -> DataFrame:
+    """Listening sessions per account from event-time session windows, emitted once closed.
+
+    A play more than ``gap_minutes`` after the previous one starts a new
+    session, as in the batch sessions. Spark's session window starts a new
+    session at exactly its gap, and times have microsecond resolution, so the
+    window gap is ``gap_minutes`` plus one microsecond.
+    """
     timed = plays.withColumns({"_event": utc_instant("ts"), "_wall": utc_wall_time("ts")}).where(
         F.col("_event").isNotNull()
     )
+    gap = f"{int(gap_minutes)} minutes 1 microsecond"
     return (
         timed.withWatermark("_event", lateness)
         .groupBy("account_id", F.session_window("_event", gap))

@@ -100,3 +100,22 @@ def test_continuous_trigger_returns_running_query(spark, small_dir, scratch):
     finally:
         query.stop()
     assert spark.read.parquet(out).count() == curate(raw_history(spark, small_dir)).count()
+
+
+def test_streamed_sessions_equal_closed_batch_sessions(spark, small_dir, scratch):
+    """Arriving in one batch, every emitted session is a batch session; only sessions still open are missing.
+
+    Plays older than the watermark in later batches are dropped by design, so
+    this compares a single in-order arrival.
+    """
+    from playlog.operators import sequences
+
+    base = os.path.join(scratch, "stream_sessions")
+    out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
+    stream = jobs.session_totals(jobs.curated(history_stream(spark, small_dir, glob="listen_events.parquet")))
+    jobs.append_to_folder(stream, out, ck)
+    streamed = {tuple(r) for r in spark.read.parquet(out).collect()}
+    batch = {tuple(r) for r in sequences.listening_sessions(
+        curate(raw_history(spark, small_dir), extra=["account_id"])).collect()}
+    assert streamed and streamed <= batch
+    assert len(batch) - len(streamed) <= raw_history(spark, small_dir).select("account_id").distinct().count()
