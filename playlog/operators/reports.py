@@ -83,10 +83,16 @@ def top_songs_by_time(p: DataFrame, k: int = 10) -> DataFrame:
 
 
 def unique_song_counts(p: DataFrame) -> DataFrame:
-    """Plays and distinct songs as two labelled rows; no ratio."""
-    total = p.agg(F.lit("Total Records").alias("description"), _plays().alias("value"))
-    songs = p.select(*SONG).distinct().agg(F.lit("Unique Songs").alias("description"), _plays().alias("value"))
-    return total.unionByName(songs)
+    """Plays and distinct songs as two labelled rows; no ratio.
+
+    Both come from one song-level aggregation, so the plays are read once.
+    """
+    songs = p.groupBy(*SONG).agg(_plays().alias("n"))
+    both = songs.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("Total Records"),
+        _plays().alias("Unique Songs"),
+    )
+    return both.unpivot([], ["Total Records", "Unique Songs"], "description", "value")
 
 
 def total_hours(p: DataFrame) -> DataFrame:
