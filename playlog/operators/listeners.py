@@ -50,24 +50,29 @@ def per_account_summary(p: DataFrame) -> DataFrame:
 
 
 def yearly_listener_summary(p: DataFrame) -> DataFrame:
-    """Year in review per account: plays, hours, most played artist and song (ties by name)."""
+    """Year in review per account: plays, hours, most played artist and song (ties by name).
+
+    One chain of aggregations on coarser keys: songs, then artists (each
+    keeping its best song), then account and year, where the best of the
+    artists' best songs is the year's best song. One scan, no join.
+    """
     songs = (
         p.where(F.col("year").isNotNull())
         .groupBy("account_id", "year", "artist_name", "track_name")
         .agg(F.count(F.lit(1)).alias("plays"), F.sum("ms_played").alias("ms"))
     )
-    top_song = songs.groupBy("account_id", "year").agg(
-        F.min(F.struct((-F.col("plays")).alias("neg"), "artist_name", "track_name")).alias("s")
-    )
     artists = songs.groupBy("account_id", "year", "artist_name").agg(
-        F.sum("plays").alias("plays"), F.sum("ms").alias("ms")
+        F.sum("plays").alias("plays"),
+        F.sum("ms").alias("ms"),
+        F.min(F.struct((-F.col("plays")).alias("neg"), "artist_name", "track_name")).alias("best_song"),
     )
     totals = artists.groupBy("account_id", "year").agg(
         F.sum("plays").alias("plays"),
         hours_of(F.sum("ms"), 1).alias("hours"),
         F.min(F.struct((-F.col("plays")).alias("neg"), "artist_name")).alias("a"),
+        F.min("best_song").alias("s"),
     )
-    return totals.join(top_song, ["account_id", "year"]).select(
+    return totals.select(
         "account_id", "year", "plays", "hours",
         F.col("a.artist_name").alias("top_artist"),
         F.concat(F.col("s.artist_name"), F.lit(" - "), F.col("s.track_name")).alias("top_song"),
