@@ -45,7 +45,7 @@ def skip_pipeline() -> Pipeline:
             StringIndexer(inputCols=SKIP_CATEGORIES, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=encoded + SKIP_NUMBERS, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001),
         ]
     )
 

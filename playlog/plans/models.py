@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.functions.sizing import spread
 from playlog.operators import models
 from playlog.operators.cleaning import curate
 from playlog.plans.common import history, plays_with_account
@@ -22,7 +23,8 @@ def skip_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     p = curate(raw, extra=["conn_country", "offline"]).where(F.col("date").isNotNull())
     base = work_dir(spark, "skip-model")
     staged = posixpath.join(base, "plays")
-    p.write.mode("overwrite").parquet(staged)
+    # Training passes over these rows many times; spread them so every core takes part.
+    spread(p).write.mode("overwrite").parquet(staged)
     p = spark.read.parquet(staged)
     train = p.where(F.col("date") < F.lit("2024-01-01").cast("date"))
     test = p.where(F.col("year") == 2024)
