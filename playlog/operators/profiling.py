@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playlog.functions.calendar import utc_wall_time
 from playlog.functions.platforms import platform_label
 from playlog.operators.cleaning import normalize_platform, rename_columns, select_columns
-from playlog.schema import PLAY_COLUMNS, RENAMES
+from playlog.schema import RENAMES
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playlog.functions.zones import region_zone_names, zone_table
 from playlog.operators import graph, history, local_time, sequences, sketches
 from playlog.plans.common import PLAYS_SQL, SQL_WALL, history as raw_history, plays, plays_with_account, sql_minutes
-from playlog.schema import EXPORT_FILES, HISTORY_COLUMNS, IDENTITY_COLUMNS, LISTENERS
+from playlog.schema import EXPORT_FILES, IDENTITY_COLUMNS, LISTENERS
 from playlog.sources.tables import read_table, save_table, work_dir
 
 

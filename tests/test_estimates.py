@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from playlog.operators import history, local_time, sketches
 from playlog.functions.names import canonical_text
