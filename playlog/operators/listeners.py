@@ -37,14 +37,21 @@ def top_artists_per_year(p: DataFrame, k: int = 10) -> DataFrame:
 
 
 def per_account_summary(p: DataFrame) -> DataFrame:
-    """Plays, distinct songs, distinct artists and hours of every account, from song-level partials."""
+    """Plays, distinct songs, distinct artists and hours of every account.
+
+    Aggregated on coarser keys in turn (song, artist, account), so distinct
+    songs and artists are plain row counts of the level below.
+    """
     songs = p.groupBy("account_id", "artist_name", "track_name").agg(
         F.count(F.lit(1)).alias("plays"), F.sum("ms_played").alias("ms")
     )
-    return songs.groupBy("account_id").agg(
+    artists = songs.groupBy("account_id", "artist_name").agg(
+        F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("songs"), F.sum("ms").alias("ms")
+    )
+    return artists.groupBy("account_id").agg(
         F.sum("plays").alias("tracks_played"),
-        F.count(F.lit(1)).alias("songs_played"),
-        F.count_distinct("artist_name").alias("total_artists"),
+        F.sum("songs").alias("songs_played"),
+        F.count(F.lit(1)).alias("total_artists"),
         hours_of(F.sum("ms"), 0).alias("time_played_hr"),
     )
 
