@@ -5,7 +5,6 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +43,34 @@ def run_available(query_builder, checkpoint: str, every: str | None = None):
     return None
 
 
-# Snapshot versions are folders v=<batch id>; a replayed batch rewrites its own version.
+def _filesystem(folder: str):
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder)
+
+
+def snapshot_versions(folder: str) -> list[int]:
+    """Batch ids of the snapshot versions (folders ``v=<id>``) in ``folder``, ascending."""
+    from pyarrow import fs
+
+    filesystem, root = _filesystem(folder)
+    infos = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    return sorted(
+        int(i.base_name[2:]) for i in infos
+        if i.type == fs.FileType.Directory and i.base_name.startswith("v=") and i.base_name[2:].isdigit()
+    )
+
+
 def upsert_snapshot(folder: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function merging each batch's updated rows into a keyed snapshot table.
 
-    Each micro-batch writes a new version: the previous version without the
-    batch's keys, plus the batch's rows. A batch replayed after a failure
-    writes the same version again with the same content.
+    Each micro-batch writes a new version ``v=<batch id>``: the previous
+    version without the batch's keys, plus the batch's rows. A batch replayed
+    after a failure rebuilds its version from the same previous version, so
+    the version before the newest is kept; older versions written by this
+    sink in the same run are removed (versions from earlier runs stay).
     """
+    made: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -65,21 +84,22 @@ def upsert_snapshot(folder: str, keys: Sequence[str]) -> Callable[[DataFrame, in
             )
             rows = kept.unionByName(batch)
         rows.write.mode("overwrite").parquet(posixpath.join(folder, f"v={batch_id}"))
+        filesystem, root = _filesystem(folder)
+        for old in sorted(v for v in made if v < batch_id)[:-1]:
+            filesystem.delete_dir(posixpath.join(root, f"v={old}"))
+            made.remove(old)
+        if batch_id not in made:
+            made.append(batch_id)
 
     return write
 
 
 def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
     """The newest snapshot version (older than ``before`` when given), or None if there is none."""
-    try:
-        versions = spark.read.parquet(folder)
-    except AnalysisException:
-        return None
-    candidates = versions if before is None else versions.where(F.col("v") < before)
-    newest = candidates.agg(F.max("v")).first()[0]
-    if newest is None:
+    versions = [v for v in snapshot_versions(folder) if before is None or v < before]
+    if not versions:
         return None
-    return versions.where(F.col("v") == newest).drop("v")
+    return spark.read.parquet(posixpath.join(folder, f"v={versions[-1]}"))
 
 
 def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:

@@ -119,3 +119,21 @@ def test_streamed_sessions_equal_closed_batch_sessions(spark, small_dir, scratch
         curate(raw_history(spark, small_dir), extra=["account_id"])).collect()}
     assert streamed and streamed <= batch
     assert len(batch) - len(streamed) <= raw_history(spark, small_dir).select("account_id").distinct().count()
+
+
+def test_snapshot_keeps_two_versions_within_a_run(spark, small_dir, scratch):
+    from playlog.streaming.io import snapshot_versions
+
+    base = os.path.join(scratch, "stream_versions")
+    parts = _split_history(spark, small_dir, os.path.join(base, "parts"))
+    src, out, ck = (os.path.join(base, x) for x in ("src", "out", "ck"))
+    for i, part in enumerate(parts):
+        _copy(spark, part, os.path.join(src, f"p{i}"))
+    stream = jobs.artist_play_counts(
+        jobs.curated(history_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1))
+    )
+    jobs.upsert_to_snapshot(stream, ["artist_name"], out, ck)
+    versions = snapshot_versions(out)
+    assert len(versions) == 2 and versions[-1] >= 2
+    total = latest_snapshot(spark, out).agg(F.sum("cnt")).first()[0]
+    assert total == curate(raw_history(spark, small_dir)).count()
