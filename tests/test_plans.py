@@ -79,3 +79,13 @@ def test_yearly_summary_reads_once_without_join(spark, small_dir):
 def test_unique_song_counts_read_once(spark, small_dir):
     text = _executed(reports.unique_song_counts(plays(spark, small_dir)))
     assert text.count("FileScan parquet") == 1
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark, small_dir):
+    from playlog.operators import listeners
+    from playlog.plans.common import plays_with_account
+
+    p = plays_with_account(spark, small_dir)
+    for df in (listeners.per_account_top_artists(p), listeners.top_artists_per_year(p)):
+        text = df._jdf.queryExecution().executedPlan().toString()
+        assert text.count("WindowGroupLimit") >= 2
