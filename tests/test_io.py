@@ -82,3 +82,17 @@ def test_partitioned_table_prunes_years(spark, small_dir, scratch):
     assert os.path.isdir(os.path.join(scratch, "plays_years_test", "year=__HIVE_DEFAULT_PARTITION__")) == (
         p.where(F.col("year").isNull()).count() > 0
     )
+
+
+def test_reports_on_year_partitions_read_only_their_years(spark, small_dir, scratch):
+    from playlog.operators import reports
+
+    p = plays(spark, small_dir)
+    save_table(p, "plays_pruning_test", path=os.path.join(scratch, "plays_pruning_test"), partition_by="year")
+    saved = load_table(spark, "plays_pruning_test")
+    df = reports.daily_hours_in_years(saved)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    import re
+
+    assert re.search(r"PartitionFilters: \[year#\d+ IN \(2023,2024\)\]", text)
+    assert sorted(df.collect()) == sorted(reports.daily_hours_in_years(p).collect())
