@@ -20,8 +20,10 @@ def test_distinct_estimates(spark, small_dir):
     assert abs(sketches.approx_distinct_songs(p).first()[0] - exact_songs) <= 0.05 * exact_songs
 
 
-def test_top_artists_estimate(spark, small_dir):
-    p = plays(spark, small_dir)
+def test_top_artists_estimate(spark, data_root):
+    # More distinct artists than the sketch tracks, so counts are really estimated.
+    p = plays(spark, f"{data_root}/sf0.01")
+    assert p.select("artist_name").distinct().count() > sketches.TOP_K_TRACKED
     exact = Counter(r.artist_name for r in p.select("artist_name").collect())
     n = sum(exact.values())
     e = n / 1000
