@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from playlog.sources.tables import checkpoint_root
 
 
+# Edges held by one partition of the normalized edge table.
+EDGES_PER_PARTITION = 1_000_000
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -33,9 +37,16 @@ def pagerank(
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    # Edges hashed by source and nodes by id, with one partition count, so each
-    # step joins scores to edges without moving edges and only shuffles contributions.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Edges are hashed by source once, so each step joins scores to edges
+    # without moving the edges. Their partition count follows the graph's size
+    # (about a million edges per partition, at least one per core, at most the
+    # shuffle setting), because explicit partitioning is not coalesced later;
+    # the per-step aggregation and node join are left to adaptive execution.
+    edge_rows = edges.count()
+    parts = max(
+        spark.sparkContext.defaultParallelism,
+        min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-edge_rows // EDGES_PER_PARTITION)),
+    )
     out = edges.groupBy(src).agg(F.sum(weight).alias("_out"))
     links = (
         edges.join(out, src).select(F.col(src).alias("_s"), F.col(dst).alias("_d"),
@@ -47,7 +58,6 @@ def pagerank(
         edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
         .join(out.select(F.col(src).alias("node"), F.lit(False).alias("dangling")), "node", "left")
         .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .repartition(parts, "node")
         .checkpoint()
     )
     n = nodes.count()
