@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm import byte_pair, exact_dedup, language_id, packing, secrets, topk_search, url_filter
+from playlog.llm import byte_pair, exact_dedup, language_id, packing, secrets, suffix_dedup, topk_search, url_filter
 from playlog.sources.tables import read_table
 
 CAPACITY = 2048
@@ -93,3 +93,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     found = topk_search.top_k_inner_product(vectors, vectors.where("id % 50 = 0"), 5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages that an earlier document holds, as counts and a digest."""
+    cut = suffix_dedup.without_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
