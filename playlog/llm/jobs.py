@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm import byte_pair, exact_dedup, language_id, packing, secrets, suffix_dedup, topk_search, url_filter
+from playlog.llm import byte_pair, exact_dedup, katz, language_id, packing, secrets, suffix_dedup, topk_search, url_filter
 from playlog.sources.tables import read_table
 
 CAPACITY = 2048
@@ -99,3 +99,10 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without passages that an earlier document holds, as counts and a digest."""
     cut = suffix_dedup.without_repeated_passages(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under a word model; a fifth of them is held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = katz.score_texts(docs, docs.where(~fold(1)))
+    return scores.select("doc_id", fold(1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

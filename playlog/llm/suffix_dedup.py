@@ -21,6 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.llm.binaries import packed, unpacked
+
 LENGTH = 50
 GRAM = 16
 SPREAD = LENGTH - GRAM
@@ -60,22 +62,6 @@ def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return place[new], start[new], start[np.append(new[1:], len(place)) - 1] if len(new) else start[:0]
 
 
-def _packed(*arrays: np.ndarray) -> bytes:
-    """Arrays as one compressed binary, bytes of equal weight together."""
-    planes = [np.ascontiguousarray(a).view(np.uint8).reshape(len(a), -1).T.tobytes() for a in arrays]
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
-
-
-def _unpacked(data: bytes, n: int, kinds: list[str]) -> tuple[list[np.ndarray], bytes]:
-    raw, out, at = zstandard.ZstdDecompressor().decompress(data), [], 0
-    for kind in kinds:
-        size = np.dtype(kind).itemsize * n
-        planes = np.frombuffer(raw, np.uint8, size, at).reshape(-1, n).T
-        out.append(np.ascontiguousarray(planes).view(kind).ravel() if n else np.empty(0, kind))
-        at += size
-    return out, raw[at:]
-
-
 def sorted_runs(ids: np.ndarray, texts: list[bytes], buckets: int) -> tuple[list[tuple], list[tuple]]:
     """The suffixes of some documents as one front-coded run per bucket, and byte ranges known to repeat already.
 
@@ -123,8 +109,8 @@ def sorted_runs(ids: np.ndarray, texts: list[bytes], buckets: int) -> tuple[list
         sent = text[(columns >= shared[:, None]) & (columns < right[own][:, None])]
         context = prior[np.arange(SPREAD) < left[own][:, None]]
         places = (anchor[own] - firsts[doc[own]]).astype("<i8")
-        parts = _packed(places, index.astype("<i4"), left[own].astype("u1"), right[own].astype("u1"), shared)
-        runs.append((int(bucket[a]), b - a, len(held), _packed(np.diff(held, prepend=0).astype("<i8")), parts, _packed(sent), _packed(context)))
+        parts = packed(places, index.astype("<i4"), left[own].astype("u1"), right[own].astype("u1"), shared)
+        runs.append((int(bucket[a]), b - a, len(held), packed(np.diff(held, prepend=0).astype("<i8")), parts, packed(sent), packed(context)))
     return runs, known
 
 
@@ -144,8 +130,8 @@ def _ragged(data: bytes, starts: np.ndarray, ends: np.ndarray, width: int) -> np
 
 
 def _read_run(n: int, held: int, ids: bytes, parts: bytes, sent: bytes, context: bytes) -> dict[str, np.ndarray]:
-    (deltas,), _ = _unpacked(ids, held, ["<i8"])
-    (place, index, left, right, shared), _ = _unpacked(parts, n, ["<i8", "<i4", "u1", "u1", "u1"])
+    (deltas,) = unpacked(ids, held, ["<i8"])
+    (place, index, left, right, shared) = unpacked(parts, n, ["<i8", "<i4", "u1", "u1", "u1"])
     unzip = zstandard.ZstdDecompressor().decompress
     text = _ragged(unzip(sent), shared, np.maximum(shared, right), LENGTH)
     rows = np.arange(n)
@@ -282,8 +268,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             found, known = sorted_runs(np.array([d[0] for d in block], np.int64), [d[1] for d in block], buckets)
             # Ranges known already travel with the runs, packed, to the bucket of their document.
             extra = pd.DataFrame(known, columns=["doc_id", "start", "end"], dtype=np.int64)
-            packed = [(int(b), 0, len(g), g.to_numpy().tobytes(), b"", b"", b"") for b, g in extra.groupby(extra["doc_id"] % buckets)]
-            return pd.DataFrame(found + packed, columns=columns)
+            earlier = [(int(b), 0, len(g), g.to_numpy().tobytes(), b"", b"", b"") for b, g in extra.groupby(extra["doc_id"] % buckets)]
+            return pd.DataFrame(found + earlier, columns=columns)
 
         block, size = [], 0
         for batch in batches:
