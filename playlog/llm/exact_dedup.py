@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
+def normalised(text: Column | str) -> Column:
+    """Text with each run of white space as one space; NULL as empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
@@ -21,7 +26,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     never join two texts. Aggregation starts before the shuffle: a group of any
     size sends one row per task, and only fixed-size rows meet in the join.
     """
-    texts = docs.select("doc_id", F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ").alias("body"))
+    texts = docs.select("doc_id", normalised("text").alias("body"))
     groups = (
         texts.groupBy(F.unhex(F.md5("body")).alias("hash"), "body")
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))

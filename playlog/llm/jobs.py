@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm import byte_pair, exact_dedup, katz, language_id, packing, secrets, suffix_dedup, topk_search, url_filter
+from playlog.llm import byte_pair, exact_dedup, jaccard_join, katz, language_id, packing, secrets, suffix_dedup, topk_search, url_filter
 from playlog.sources.tables import read_table
 
 CAPACITY = 2048
@@ -40,7 +40,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document; a fifth of them is held out from training."""
     docs = read_table(spark, data_dir, "documents")
     network = language_id.train_language_network(docs.where(~fold(0)))
-    return language_id.identify_language(docs, network).select("doc_id", fold(0).alias("held_out"), "lang_pred", "score")
+    return language_id.identify_language(docs.select("doc_id", "text"), network).select("doc_id", fold(0).alias("held_out"), "lang_pred", "score")
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +106,8 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scores = katz.score_texts(docs, docs.where(~fold(1)))
     return scores.select("doc_id", fold(1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share at least four fifths of their five-word shingles, and each one's links."""
+    return jaccard_join.similar_classes(read_table(spark, data_dir, "documents"))

@@ -73,7 +73,7 @@ def _pair_keys(prior: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return ((pair ^ (pair >> np.uint64(29))) * MIX >> np.uint64(16)).astype(np.int64)
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+def text_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
     """Rows and UTF-8 texts in blocks of about ``BLOCK_BYTES``."""
     rows, texts, size = [], [], 0
     for batch in batches:
@@ -118,7 +118,7 @@ def count_ngrams(texts: DataFrame, buckets: int) -> DataFrame:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, data in _blocks(batches):
+        for rows, data in text_blocks(batches):
             owner, tokens = text_tokens(data)
             prior = _priors(owner, tokens)
             words, n = np.unique(np.append(tokens, np.full(len(data), START)), return_counts=True)
@@ -242,7 +242,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get().partitionId()
-        for number, (rows, data) in enumerate(_blocks(batches)):
+        for number, (rows, data) in enumerate(text_blocks(batches)):
             owner, tokens = text_tokens(data)
             pair = _pair_keys(_priors(owner, tokens), tokens)
             block, out = (task << 32) + number, []

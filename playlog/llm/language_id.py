@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 WIDTHS = (2, 3, 4)
 FILTERS = 16
@@ -136,31 +137,37 @@ def train_language_network(labelled: DataFrame, per_language: int = SAMPLE_PER_L
 
 
 def identify_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row of ``docs``, from its whole text.
+    """``docs`` with ``lang_pred`` and ``score`` for every row, from its whole text.
 
     The text is cut into windows of fixed length and the network's
     probabilities are averaged, weighted by the bytes of text in each window.
     ``lang_pred`` is ``und`` with score 0 when the text is NULL or has no
-    letter, or without a network. Other columns of ``docs`` are ignored.
+    letter, or without a network. Columns of ``docs`` with these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
+    kept = docs.drop("lang_pred", "score")
+    columns = kept.columns
 
-    def classify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net = shared.value
+    def predict(text: str) -> tuple[str, float]:
+        windows, sizes = text_windows(text.encode())
+        mean = sizes @ shared.value.probabilities(windows) / sizes.sum()
+        best = int(mean.argmax())
+        return shared.value.languages[best], min(1.0, float(mean[best]))
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = [], []
-            for text in batch["text"]:
-                if text is None or net is None:
-                    names.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                windows, sizes = text_windows(text.encode())
-                mean = sizes @ net.probabilities(windows) / sizes.sum()
-                best = int(mean.argmax())
-                names.append(net.languages[best])
-                scores.append(min(1.0, float(mean[best])))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
-
-    kind = dict(docs.dtypes)["doc_id"]
-    lettered = docs.select("doc_id", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
-    return lettered.mapInPandas(classify, f"doc_id {kind}, lang_pred string, score double")
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                lettered = part.column(len(columns)).to_pylist()
+                found = [
+                    predict(t.as_py()) if has_letter and shared.value else (UNKNOWN, 0.0)
+                    for t, has_letter in zip(part.column("text"), lettered)
+                ]
+                names, scores = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*columns, "lang_pred", "score"]
+                )
+
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has letter")
+    schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return kept.select("*", has_letter).mapInArrow(classify, schema)

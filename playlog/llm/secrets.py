@@ -92,7 +92,7 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: s.top)
 
 
-def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
+def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, text`` and ``secrets``, an array of spans ``(start, rank, end, kind)``.
 
     Positions count characters, ``end`` is exclusive, and spans are ordered by
@@ -101,7 +101,7 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
     ``entropy``: unbroken strings in which some window of 20 characters reaches
     the entropy that random strings of their character class have. Patterns in
     ``allowed`` suppress only spans of the last kind. A NULL or empty text has
-    no secrets; other columns of ``docs`` are ignored.
+    no secrets. Of other columns of ``docs`` only those named in ``keep`` are returned.
     """
     text = F.col("text")
     harmless = "|".join(f"(?:{p})" for p in allowed) or r"(?!)"
@@ -119,9 +119,9 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
         F.concat(*known, suspicious),
         lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")),
     )
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", "text", F.sort_array(spans).alias("secrets")
-    )
+    rest = [c for c in keep if c not in ("doc_id", "text", "secrets")]
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *rest)
+    return texts.select("doc_id", "text", *rest, F.sort_array(spans).alias("secrets"))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
