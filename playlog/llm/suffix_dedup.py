@@ -21,9 +21,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.functions.sizing import broadcast_if_small
 from playlog.llm.binaries import packed, unpacked
+from playlog.llm.storage import stored
 
 LENGTH = 50
+# Up to so many documents with repeats, their ranges go to all tasks and no text is moved.
+BROADCAST_DOCUMENTS = 500_000
 GRAM = 16
 SPREAD = LENGTH - GRAM
 # Bytes of text that a task sorts at once.
@@ -295,6 +299,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     return sent.groupBy("bucket").applyInPandas(merge, "doc_id long, start long, end long")
 
 
+def _disjoint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Spans of each document in order, with overlapping and touching ones joined."""
+    for batch in batches:
+        out = []
+        for spans in batch["spans"]:
+            spans = np.sort(spans)
+            start, end = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
+            new = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
+            out.append((start[new] << 32) + end[np.append(new[1:], len(spans)) - 1])
+        yield batch.assign(spans=out)
+
+
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs``.
 
@@ -302,27 +318,25 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     ``n_spans`` the number of maximal removed runs. A NULL text counts as
     empty; other columns of ``docs`` are ignored.
     """
-    ranges = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    # A range is one number: its start in the upper and its end in the lower half.
+    found = repeated_passages(docs).select("doc_id", F.expr("shiftleft(start, 32) + end AS span"))
+    spans = found.groupBy("doc_id").agg(F.collect_list("span").alias("spans")).mapInPandas(_disjoint, "doc_id long, spans array<long>")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, found in batch[["doc_id", "text", "ranges"]].itertuples(index=False, name=None):
-                data, kept, at, spans, removed = text.encode(), [], 0, 0, 0
-                for start, end in sorted((r["start"], r["end"]) for r in found) if found is not None else ():
-                    if start > at or not spans:
-                        kept.append(data[at:start])
-                        spans += 1
-                        removed += end - start
-                    else:
-                        removed += max(0, end - at)
-                    at = max(at, end)
+            for doc_id, text, spans in batch[["doc_id", "text", "spans"]].itertuples(index=False, name=None):
+                data, kept, at = text.encode(), [], 0
+                spans = [] if spans is None else [(s >> 32, s & 0xFFFFFFFF) for s in spans.tolist()]
+                for start, end in spans:
+                    kept.append(data[at:start])
+                    at = end
                 kept.append(data[at:])
-                rows.append((doc_id, len(data), removed, spans, b"".join(kept)))
+                rows.append((doc_id, len(data), sum(b - a for a, b in spans), len(spans), b"".join(kept)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = dict(docs.dtypes)["doc_id"]
-    return texts.join(ranges, "doc_id", "left").mapInPandas(
+    return texts.join(broadcast_if_small(stored(spans, "repeated-spans"), BROADCAST_DOCUMENTS), "doc_id", "left").mapInPandas(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
