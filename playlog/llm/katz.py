@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.binaries import packed, unpacked
-from playlog.sources.tables import work_dir
+from playlog.llm.storage import stored
 
 BLOCK_BYTES = 6 << 20
 # Marks before a text's first word and after its last.
@@ -179,9 +179,8 @@ def train_katz(texts: DataFrame, buckets: int) -> tuple[DataFrame, dict[str, flo
     ``value``, what one occurrence adds to a text's log10 probability. Totals
     are ``tokens``, ``words`` (distinct) and ``unknown``, the value of an unseen word.
     """
-    folder = work_dir(texts.sparkSession, "katz-counts")
-    count_ngrams(texts, buckets).withColumn("kind", F.col("prior").isNotNull().cast("int")).write.partitionBy("kind").parquet(folder)
-    counts = texts.sparkSession.read.schema("pair long, prior long, word long, n long, kind int").parquet(folder)
+    counted = count_ngrams(texts, buckets).withColumn("kind", F.col("prior").isNotNull().cast("int"))
+    counts = stored(counted, "katz-counts", partition_by="kind")
     words = counts.where("kind = 0").select("word", "n")
     pairs = counts.where("kind = 1 AND word IS NOT NULL").select("pair", "prior", "word", "n")
 
@@ -223,7 +222,7 @@ def train_katz(texts: DataFrame, buckets: int) -> tuple[DataFrame, dict[str, flo
     word_values = likely.join(weights.withColumnRenamed("prior", "word"), "word", "left").select(
         F.lit(0).alias("kind"), F.col("word").alias("key"), "n", (own + F.coalesce("weight", F.lit(0.0))).alias("value")
     )
-    return word_values.union(pair_values), {"tokens": tokens, "words": distinct, "unknown": unknown}
+    return stored(word_values.union(pair_values), "katz-model"), {"tokens": tokens, "words": distinct, "unknown": unknown}
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
