@@ -39,13 +39,12 @@ def pagerank(
     checkpoint_root(spark)
     # Edges are hashed by source once, so each step joins scores to edges
     # without moving the edges. Their partition count follows the graph's size
-    # (about a million edges per partition, at least one per core, at most the
-    # shuffle setting), because explicit partitioning is not coalesced later;
+    # (about a million edges per partition, at least one per core), because explicit partitioning is not coalesced later;
     # the per-step aggregation and node join are left to adaptive execution.
     edge_rows = edges.count()
     parts = max(
         spark.sparkContext.defaultParallelism,
-        min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-edge_rows // EDGES_PER_PARTITION)),
+        -(-edge_rows // EDGES_PER_PARTITION),
     )
     out = edges.groupBy(src).agg(F.sum(weight).alias("_out"))
     links = (
@@ -90,5 +89,5 @@ def pagerank(
         cached = []
         ranks = step.select("node", "dangling", "score")
         if change < tol:
-            break
-    return ranks.select("node", "score")
+            return ranks.select("node", "score")
+    raise RuntimeError(f"scores still change by more than {tol} after {max_iter} steps; allow more steps or a larger tol")

@@ -131,7 +131,7 @@ def taste_clusters(p: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     checkpoint_root(p.sparkSession)
     shapes = listening_shape(p).checkpoint()
     n = shapes.count()
-    if n == 0:
+    if n < 2 or k < 2:  # nothing to tell apart
         return shapes.select("account_id", F.lit(0).alias("cluster"))
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="shape", predictionCol="cluster").fit(shapes)
+    model = KMeans(k=min(k, n), seed=seed, featuresCol="shape", predictionCol="cluster").fit(shapes)
     return model.transform(shapes).select("account_id", F.col("cluster").cast("int").alias("cluster"))

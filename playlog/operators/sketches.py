@@ -29,8 +29,9 @@ def approx_distinct_songs(p: DataFrame) -> DataFrame:
 
 
 def approx_distinct_artists_per_account(p: DataFrame) -> DataFrame:
+    """Small sketches, as there is one per account: exact for few artists, else within about 2%."""
     return p.groupBy("account_id").agg(
-        F.approx_count_distinct("artist_name", DISTINCT_RSD).alias("total_artists")
+        F.hll_sketch_estimate(F.hll_sketch_agg("artist_name", F.lit(12))).alias("total_artists")
     )
 
 

@@ -32,9 +32,8 @@ ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM listen_events"
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten raw rows: the first ten by file, time and every other column, so the look is repeatable."""
-    h = history(spark, data_dir)
-    return pr.preview(h, 10, order_by=["file_id", "ts", *[c for c in h.columns if c not in ("file_id", "ts")]])
+    """Ten raw rows, whichever are read first."""
+    return pr.preview(history(spark, data_dir), 10)
 
 
 def distinct_platforms(spark: SparkSession, data_dir: str) -> DataFrame:

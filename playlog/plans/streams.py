@@ -1,7 +1,8 @@
 """Streaming jobs run over a data folder: the raw history file is read as a stream of appended rows.
 
-Each job processes all rows available now and stops; run again later, it
-picks up only files added since, from its checkpoint.
+Each job processes all rows available now and stops. Results and progress stay
+under ``base``: called again with the same folder, a job picks up only files
+added since. Without one it starts over in a fresh folder.
 """
 
 from __future__ import annotations
@@ -20,17 +21,18 @@ from playlog.streaming.io import history_stream, latest_snapshot
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history_stream(spark, data_dir, glob=f"{LISTEN_EVENTS}.parquet")
+    """The table as a stream, whether it is one file or a folder of part files."""
+    return history_stream(spark, posixpath.join(data_dir, f"{LISTEN_EVENTS}.parquet*"))
 
 
-def _dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    base = work_dir(spark, purpose)
+def _dirs(spark: SparkSession, purpose: str, base: str | None) -> tuple[str, str]:
+    base = base or work_dir(spark, purpose)
     return posixpath.join(base, "out"), posixpath.join(base, "checkpoint")
 
 
-def stream_curate_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_curate_plays(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Plays cleaned as raw rows arrive, appended to a plays folder."""
-    out, ck = _dirs(spark, "stream-plays")
+    out, ck = _dirs(spark, "stream-plays", base)
     jobs.append_to_folder(jobs.curated(_raw(spark, data_dir)), out, ck)
     return spark.read.parquet(out)
 
@@ -38,9 +40,9 @@ def stream_curate_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_CURATE_PLAYS_SQL = PLAYS_SQL + f"SELECT {', '.join(PLAYS_COLUMNS)}, account_id FROM plays"
 
 
-def stream_artist_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_artist_play_counts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Running plays and milliseconds per artist, updated in place per artist."""
-    out, ck = _dirs(spark, "stream-artists")
+    out, ck = _dirs(spark, "stream-artists", base)
     jobs.upsert_to_snapshot(jobs.artist_play_counts(jobs.curated(_raw(spark, data_dir))), ["artist_name"], out, ck)
     return latest_snapshot(spark, out).select("artist_name", "cnt", "ms_total")
 
@@ -50,9 +52,9 @@ STREAM_ARTIST_PLAY_COUNTS_SQL = PLAYS_SQL + (
 )
 
 
-def stream_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_hours(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Plays and hours per day, kept current; late offline plays revise their day."""
-    out, ck = _dirs(spark, "stream-daily")
+    out, ck = _dirs(spark, "stream-daily", base)
     jobs.upsert_to_snapshot(jobs.daily_totals(jobs.curated(_raw(spark, data_dir))), ["date"], out, ck)
     snap = latest_snapshot(spark, out)
     return snap.select("date", "plays", hours_of(F.col("ms_total"), 2).alias("ms_played_hr"))
@@ -64,23 +66,32 @@ STREAM_DAILY_HOURS_SQL = PLAYS_SQL + (
 )
 
 
-def stream_dedupe_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_plays(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """The first copy of every play record, as records arrive; seen identities survive restarts."""
-    out, ck = _dirs(spark, "stream-dedupe")
+    out, ck = _dirs(spark, "stream-dedupe", base)
     jobs.append_to_folder(jobs.distinct_records(_raw(spark, data_dir)), out, ck)
     return spark.read.parquet(out).select(*HISTORY_COLUMNS)
 
 
-def stream_hourly_minutes_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes per event-time hour, each hour closed one hour after newer plays arrive."""
-    out, ck = _dirs(spark, "stream-hourly")
+def stream_hourly_minutes_watermark(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Minutes per UTC hour; ``closed`` once a play arrived from over an hour after the hour's end.
+
+    A late play still revises a closed hour: exports arrive per account and span years.
+    """
+    out, ck = _dirs(spark, "stream-hourly", base)
     jobs.upsert_to_snapshot(jobs.hourly_totals(jobs.curated(_raw(spark, data_dir))), ["hour_start"], out, ck)
     snap = latest_snapshot(spark, out)
-    return snap.select("hour_start", "plays", minutes_of(F.col("ms_total"), 0).alias("min_played"))
-
-
-def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions per listener from event-time session windows, appended once each session closes."""
-    out, ck = _dirs(spark, "stream-sessions")
-    jobs.append_to_folder(jobs.session_totals(jobs.curated(_raw(spark, data_dir))), out, ck)
-    return spark.read.parquet(out)
+    newest = snap.agg(F.max("hour_start").alias("newest"))
+    return snap.join(F.broadcast(newest), F.lit(True)).select(
+        "hour_start",
+        "plays",
+        minutes_of(F.col("ms_total"), 0).alias("min_played"),
+        (F.col("newest") >= F.col("hour_start") + F.expr("INTERVAL 2 HOURS")).alias("closed"),
+    )
+
+
+def stream_listening_sessions(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Sessions per listener, kept current as plays arrive, late ones included."""
+    out, ck = _dirs(spark, "stream-sessions", base)
+    jobs.keep_sessions_current(jobs.curated(_raw(spark, data_dir)), out, ck)
+    return latest_snapshot(spark, posixpath.join(out, "sessions"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlog.schema import EXPORT_SCHEMA
+from playlog.sources.tables import hadoop_path
 
 
 def plain_path(folder: str) -> str:
@@ -74,12 +76,14 @@ def write_files(df: DataFrame, folder: str, path_col: str = "path", body_col: st
     system layer, so the folder may be any shared file system Arrow reaches.
     Returns the number of files written.
     """
-    target = folder.rstrip("/")
+    # Tasks write through Arrow, which wants a full URI and knows S3 by its plain name.
+    _, path = hadoop_path(df.sparkSession, folder)
+    target = re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", path.toString().rstrip("/")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
-        filesystem, root = fs.FileSystem.from_uri(target if "://" in target else "file://" + target)
+        filesystem, root = fs.FileSystem.from_uri(target)
         written = 0
         for batch in batches:
             for rel, body in zip(batch[path_col], batch[body_col]):

@@ -1,11 +1,11 @@
-"""A raw history kept as loads, each committed by its ledger entries.
-
-A load writes its records to ``<store>/history/load_id=<id>`` and then its
-ledger rows to ``<store>/ledger/load_id=<id>``. Readers see only loads whose
-ledger rows exist, so writing the ledger is the commit: a run stopped before
-it leaves nothing visible, and the next run finds the same files still new
-and loads them again under a fresh id. Files already in the ledger are never
-loaded twice.
+"""A raw history kept as loads, each committed by one marker file.
+
+A load writes its records to ``<store>/history/load_id=<id>``, its ledger rows
+to ``<store>/ledger/load_id=<id>`` and last a single file to
+``<store>/commits/load_id=<id>``. Readers of history and ledger see only loads
+with that file, so it is the commit: a run stopped before it leaves nothing
+visible, and the next run finds the same files still new and loads them again
+under a fresh id. Files in the committed ledger are never loaded twice.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import posixpath
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -45,15 +45,21 @@ def _read_or_empty(spark: SparkSession, folder: str, schema: StructType) -> Data
 
 def committed_ledger(spark: SparkSession, store: str) -> DataFrame:
     """Ledger rows of every committed load."""
-    return _read_or_empty(spark, posixpath.join(store, "ledger"), LEDGER_SCHEMA)
+    rows = _read_or_empty(spark, posixpath.join(store, "ledger"), LEDGER_SCHEMA)
+    return rows.join(committed_loads(spark, store), "load_id", "left_semi").select(*LEDGER_SCHEMA.fieldNames())
+
+
+def committed_loads(spark: SparkSession, store: str) -> DataFrame:
+    """The ``load_id`` of every committed load."""
+    schema = StructType([StructField("committed_at", TimestampNTZType()), StructField("load_id", StringType())])
+    return _read_or_empty(spark, posixpath.join(store, "commits"), schema).select("load_id").distinct()
 
 
 def committed_history(spark: SparkSession, store: str) -> DataFrame:
     """History rows of committed loads, in raw history column order."""
     schema = StructType(HISTORY_SCHEMA.fields + [StructField("load_id", StringType())])
     rows = _read_or_empty(spark, posixpath.join(store, "history"), schema)
-    loads = committed_ledger(spark, store).select("load_id").distinct()
-    return rows.join(loads, "load_id", "left_semi").select(*HISTORY_SCHEMA.fieldNames())
+    return rows.join(committed_loads(spark, store), "load_id", "left_semi").select(*HISTORY_SCHEMA.fieldNames())
 
 
 def new_load_id() -> str:
@@ -61,7 +67,7 @@ def new_load_id() -> str:
 
 
 def write_load(records: DataFrame, ledger_rows: DataFrame, store: str, load_id: str) -> None:
-    """Write a load's records, then commit it by writing its ledger rows."""
+    """Write a load's records and ledger rows, then commit both by one file."""
     part = f"load_id={load_id}"
     records.select(*HISTORY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
         posixpath.join(store, "history", part)
@@ -69,6 +75,13 @@ def write_load(records: DataFrame, ledger_rows: DataFrame, store: str, load_id:
     ledger_rows.select(*[f.name for f in LEDGER_SCHEMA.fields if f.name != "load_id"]).write.mode(
         "overwrite"
     ).parquet(posixpath.join(store, "ledger", part))
+    marker = records.sparkSession.range(1).select(_utc_now().alias("committed_at"))
+    marker.coalesce(1).write.mode("overwrite").parquet(posixpath.join(store, "commits", part))
+
+
+def _utc_now() -> Column:
+    """The present time in UTC, without a zone."""
+    return F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()).cast("timestamp_ntz")
 
 
 def ledger_rows(files: DataFrame) -> DataFrame:
@@ -77,6 +90,6 @@ def ledger_rows(files: DataFrame) -> DataFrame:
         "file_id", "account_id", "path",
         F.col("length_bytes").cast("bigint").alias("length_bytes"),
         F.col("modification_time").cast("timestamp_ntz").alias("modification_time"),
-        F.localtimestamp().alias("loaded_at"),
+        _utc_now().alias("loaded_at"),
         F.col("records").cast("bigint").alias("records"),
     )

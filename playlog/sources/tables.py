@@ -41,6 +41,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(checkpoint_root(spark).rstrip("/"), "playlog", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, both resolved as Spark resolves them."""
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(made)
+
+
 def save_table(
     df: DataFrame,
     name: str,

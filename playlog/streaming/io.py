@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.schema import HISTORY_SCHEMA
+from playlog.sources.tables import hadoop_path
 
 
 def history_stream(
@@ -43,22 +44,12 @@ def run_available(query_builder, checkpoint: str, every: str | None = None):
     return None
 
 
-def _filesystem(folder: str):
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder)
-
-
-def snapshot_versions(folder: str) -> list[int]:
-    """Batch ids of the snapshot versions (folders ``v=<id>``) in ``folder``, ascending."""
-    from pyarrow import fs
-
-    filesystem, root = _filesystem(folder)
-    infos = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    return sorted(
-        int(i.base_name[2:]) for i in infos
-        if i.type == fs.FileType.Directory and i.base_name.startswith("v=") and i.base_name[2:].isdigit()
-    )
+def snapshot_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the complete snapshot versions (folders ``v=<id>``) in ``folder``, ascending."""
+    files, root = hadoop_path(spark, folder)
+    done = files.globStatus(hadoop_path(spark, posixpath.join(folder, "v=*", "_SUCCESS"))[1]) if files.exists(root) else []
+    names = [s.getPath().getParent().getName()[2:] for s in done]
+    return sorted(int(n) for n in names if n.isdigit())
 
 
 def upsert_snapshot(folder: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
@@ -74,6 +65,7 @@ def upsert_snapshot(folder: str, keys: Sequence[str]) -> Callable[[DataFrame, in
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         previous = latest_snapshot(spark, folder, before=batch_id)
         rows = batch
         if previous is not None:
@@ -84,9 +76,10 @@ def upsert_snapshot(folder: str, keys: Sequence[str]) -> Callable[[DataFrame, in
             )
             rows = kept.unionByName(batch)
         rows.write.mode("overwrite").parquet(posixpath.join(folder, f"v={batch_id}"))
-        filesystem, root = _filesystem(folder)
+        batch.unpersist()
         for old in sorted(v for v in made if v < batch_id)[:-1]:
-            filesystem.delete_dir(posixpath.join(root, f"v={old}"))
+            files, path = hadoop_path(spark, posixpath.join(folder, f"v={old}"))
+            files.delete(path, True)
             made.remove(old)
         if batch_id not in made:
             made.append(batch_id)
@@ -96,7 +89,7 @@ def upsert_snapshot(folder: str, keys: Sequence[str]) -> Callable[[DataFrame, in
 
 def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
     """The newest snapshot version (older than ``before`` when given), or None if there is none."""
-    versions = [v for v in snapshot_versions(folder) if before is None or v < before]
+    versions = [v for v in snapshot_versions(spark, folder) if before is None or v < before]
     if not versions:
         return None
     return spark.read.parquet(posixpath.join(folder, f"v={versions[-1]}"))

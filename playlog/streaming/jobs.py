@@ -8,16 +8,18 @@ de-duplication remembers every identity it has seen.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.functions.calendar import utc_instant, utc_wall_time
+from playlog.functions.calendar import utc_wall_time
 from playlog.operators import ingest as ing
 from playlog.operators.cleaning import curate
+from playlog.operators.sequences import listening_sessions
 from playlog.schema import IDENTITY_COLUMNS
 from playlog.sources.landing import plain_path
-from playlog.streaming.io import batch_writer, file_text_stream, run_available, upsert_snapshot
+from playlog.streaming.io import batch_writer, file_text_stream, latest_snapshot, run_available, upsert_snapshot
 
 
 def curated(raw: DataFrame) -> DataFrame:
@@ -44,45 +46,28 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(IDENTITY_COLUMNS)
 
 
-def hourly_totals(plays: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Plays and milliseconds per UTC event-time hour; an hour closes ``lateness`` after newer plays.
-
-    Rows later than the lateness allowance are not counted.
-    """
-    timed = plays.withColumns({"_event": utc_instant("ts"), "_wall": utc_wall_time("ts")}).where(
-        F.col("_event").isNotNull()
-    )
-    return (
-        timed.withWatermark("_event", lateness)
-        .groupBy(F.window("_event", "1 hour"), F.date_trunc("hour", "_wall").alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("plays"), F.sum("ms_played").alias("ms_total"))
-        .select("hour_start", "plays", "ms_total")
-    )
+def hourly_totals(plays: DataFrame) -> DataFrame:
+    """Plays and milliseconds per UTC hour; late plays revise their hour, however old it is."""
+    timed = plays.withColumn("hour_start", F.date_trunc("hour", utc_wall_time("ts"))).where(F.col("hour_start").isNotNull())
+    return timed.groupBy("hour_start").agg(F.count(F.lit(1)).alias("plays"), F.sum("ms_played").alias("ms_total"))
 
 
-def session_totals(plays: DataFrame, gap_minutes: int = 30, lateness: str = "1 hour") -> DataFrame:
-    """Listening sessions per account from event-time session windows, emitted once closed.
+def keep_sessions_current(plays: DataFrame, out: str, checkpoint: str, every: str | None = None):
+    """Listening sessions per account in the snapshot ``out/sessions``, current after each micro-batch.
 
-    A play more than ``gap_minutes`` after the previous one starts a new
-    session, as in the batch sessions. Spark's session window starts a new
-    session at exactly its gap, and times have microsecond resolution, so the
-    window gap is ``gap_minutes`` plus one microsecond.
+    Arriving plays are kept in ``out/plays``. Late plays may join or extend old
+    sessions, so all sessions of the accounts that a batch touches are found
+    anew, with the batch operator, which spreads an account over its hours.
     """
-    timed = plays.withColumns({"_event": utc_instant("ts"), "_wall": utc_wall_time("ts")}).where(
-        F.col("_event").isNotNull()
-    )
-    gap = f"{int(gap_minutes)} minutes 1 microsecond"
-    return (
-        timed.withWatermark("_event", lateness)
-        .groupBy("account_id", F.session_window("_event", gap))
-        .agg(
-            F.min("_wall").alias("session_start"),
-            F.max("_wall").alias("session_end"),
-            F.count(F.lit(1)).alias("plays"),
-            F.sum("ms_played").alias("listened_ms"),
-        )
-        .select("account_id", "session_start", "session_end", "plays", "listened_ms")
-    )
+    store, update = batch_writer(posixpath.join(out, "plays")), upsert_snapshot(posixpath.join(out, "sessions"), ["account_id"])
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        store(batch.select("account_id", "ts", "ms_played"), batch_id)
+        kept = batch.sparkSession.read.parquet(posixpath.join(out, "plays")).where(F.col("batch") <= batch_id)
+        touched = kept.where(F.col("batch") == batch_id).select("account_id").distinct()
+        update(listening_sessions(kept.join(touched, "account_id", "left_semi")), batch_id)
+
+    return run_available(plays.writeStream.foreachBatch(refresh), checkpoint, every)
 
 
 def append_to_folder(stream: DataFrame, out: str, checkpoint: str, every: str | None = None):
@@ -103,7 +88,7 @@ def upsert_to_snapshot(aggregate: DataFrame, keys: list[str], out: str, checkpoi
 def ingest_landing_stream(
     spark: SparkSession,
     folder: str,
-    catalog: DataFrame,
+    catalog: Callable[[], DataFrame],
     out: str,
     checkpoint: str,
     pattern: str = "*/*/*.json",
@@ -111,20 +96,32 @@ def ingest_landing_stream(
 ):
     """Load export files as they land in ``folder``, each once, tagging records with their file's ids.
 
-    ``catalog`` maps landing-relative ``path`` to ``account_id`` and
-    ``file_id``. Records go to ``out/records``; malformed files are listed
-    with their reason and body under ``out/quarantine`` and never retried.
+    ``catalog`` returns the current rows that map landing-relative ``path`` to
+    ``account_id`` and ``file_id``. Records go to ``out/records``; malformed
+    files are listed with their reason and body under ``out/quarantine`` and
+    never retried. A file that the catalog doesn't know yet waits under
+    ``out/waiting`` and is tried again with every later batch.
     """
     base = plain_path(folder) + "/"
     files = file_text_stream(spark, posixpath.join(folder, pattern))
-    rel = F.expr(f"substr(file_path, locate('{base}', file_path) + {len(base)})")
-    tagged = files.withColumn("path", rel).join(catalog.select("path", "account_id", "file_id"), "path")
+    # Spark reports paths as URIs, so "a (1).json" arrives as "a%20(1).json"; a plus sign stands for itself.
+    plain = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    rel = F.expr(f"substr(plain, locate('{base}', plain) + {len(base)})")
+    named = files.withColumn("plain", plain).select(rel.alias("path"), "body")
+    waiting = posixpath.join(out, "waiting")
     records, quarantine = batch_writer(posixpath.join(out, "records")), batch_writer(posixpath.join(out, "quarantine"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        checked = ing.check_files(batch).persist()
+        earlier = latest_snapshot(spark, waiting, before=batch_id)
+        present = batch if earlier is None else batch.unionByName(earlier)
+        tagged = present.join(catalog().select("path", "account_id", "file_id"), "path", "left").persist()
+        tagged.where("file_id IS NULL").select("path", "body").write.mode("overwrite").parquet(
+            posixpath.join(waiting, f"v={batch_id}")
+        )
+        checked = ing.check_files(tagged.where("file_id IS NOT NULL")).persist()
         records(ing.file_records(checked), batch_id)
         quarantine(checked.where(F.col("reason").isNotNull()).select("file_id", "path", "reason", "body"), batch_id)
         checked.unpersist()
+        tagged.unpersist()
 
-    return run_available(tagged.writeStream.foreachBatch(load), checkpoint, every)
+    return run_available(named.writeStream.foreachBatch(load), checkpoint, every)

@@ -48,10 +48,10 @@ def test_landing_stream_loads_each_file_once(spark, scratch):
     folder, out = os.path.join(scratch, "watched"), os.path.join(scratch, "watched_out")
     catalog = _landed(spark, set(BODIES))
     write_files(_landed(spark, {"u1/a.json", "u2/c.json"}), folder)
-    ingest_landing_stream(spark, folder, catalog, out, os.path.join(out, "_ck"), pattern="landing/*/*.json")
+    ingest_landing_stream(spark, folder, lambda: catalog, out, os.path.join(out, "_ck"), pattern="landing/*/*.json")
     write_files(_landed(spark, {"u1/b.json", "u2/d.json"}), folder)
-    ingest_landing_stream(spark, folder, catalog, out, os.path.join(out, "_ck"), pattern="landing/*/*.json")
-    ingest_landing_stream(spark, folder, catalog, out, os.path.join(out, "_ck"), pattern="landing/*/*.json")
+    ingest_landing_stream(spark, folder, lambda: catalog, out, os.path.join(out, "_ck"), pattern="landing/*/*.json")
+    ingest_landing_stream(spark, folder, lambda: catalog, out, os.path.join(out, "_ck"), pattern="landing/*/*.json")
     records = spark.read.parquet(os.path.join(out, "records"))
     assert sorted(r.ts for r in records.collect()) == [
         "2024-01-01T00:00:00Z", "2024-01-02T00:00:00Z", "2024-01-03T00:00:00Z"

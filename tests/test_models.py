@@ -34,3 +34,12 @@ def test_clusters_cover_every_listener(spark, small_dir):
     p = plays_with_account(spark, small_dir)
     got = model_jobs.listener_taste_clusters(spark, small_dir).collect()
     assert {r.account_id for r in got} == {r.account_id for r in p.where("date IS NOT NULL").select("account_id").distinct().collect()}
+
+
+def test_one_listener_is_one_cluster(spark, small_dir):
+    from playlog.operators.models import taste_clusters
+    from playlog.plans.common import plays_with_account
+
+    p = plays_with_account(spark, small_dir)
+    one = p.where(p.account_id == p.first().account_id)
+    assert [r.cluster for r in taste_clusters(one).collect()] == [0]

@@ -102,23 +102,71 @@ def test_continuous_trigger_returns_running_query(spark, small_dir, scratch):
     assert spark.read.parquet(out).count() == curate(raw_history(spark, small_dir)).count()
 
 
-def test_streamed_sessions_equal_closed_batch_sessions(spark, small_dir, scratch):
-    """Arriving in one batch, every emitted session is a batch session; only sessions still open are missing.
-
-    Plays older than the watermark in later batches are dropped by design, so
-    this compares a single in-order arrival.
-    """
+def test_hours_and_sessions_keep_late_plays(spark, small_dir, scratch):
+    """After several batches in delivery order both equal the batch answers, and a rerun changes nothing."""
     from playlog.operators import sequences
 
-    base = os.path.join(scratch, "stream_sessions")
-    out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
-    stream = jobs.session_totals(jobs.curated(history_stream(spark, small_dir, glob="listen_events.parquet")))
-    jobs.append_to_folder(stream, out, ck)
-    streamed = {tuple(r) for r in spark.read.parquet(out).collect()}
-    batch = {tuple(r) for r in sequences.listening_sessions(
-        curate(raw_history(spark, small_dir), extra=["account_id"])).collect()}
-    assert streamed and streamed <= batch
-    assert len(batch) - len(streamed) <= raw_history(spark, small_dir).select("account_id").distinct().count()
+    base = os.path.join(scratch, "stream_late")
+    for i, part in enumerate(_split_history(spark, small_dir, os.path.join(base, "parts"))):
+        _copy(spark, part, os.path.join(base, "listen_events.parquet", f"p{i}"))
+        files = history_stream(spark, os.path.join(base, "listen_events.parquet", "*"))
+        jobs.upsert_to_snapshot(jobs.hourly_totals(files), ["hour_start"], os.path.join(base, "hours"), os.path.join(base, "ck1"))
+        jobs.keep_sessions_current(files, os.path.join(base, "sessions"), os.path.join(base, "ck2"))
+    raw = raw_history(spark, small_dir)
+    want = {tuple(r) for r in sequences.listening_sessions(raw).collect()}
+    assert {tuple(r) for r in latest_snapshot(spark, os.path.join(base, "sessions", "sessions")).collect()} == want
+    hours = latest_snapshot(spark, os.path.join(base, "hours"))
+    assert hours.agg(F.sum("plays")).first()[0] == sequences.timed_plays(raw).count()
+
+
+def test_jobs_resume_on_a_table_of_part_files(spark, small_dir, scratch):
+    from playlog.plans import streams
+
+    base = os.path.join(scratch, "stream_resume")
+    raw = raw_history(spark, small_dir)
+    folder = os.path.join(base, "listen_events.parquet")
+    raw.where("file_id % 2 = 0").write.parquet(folder)
+    for job in (streams.stream_artist_play_counts, streams.stream_hourly_minutes_watermark):
+        job(spark, base, os.path.join(base, job.__name__)).count()
+    raw.where("file_id % 2 != 0").write.mode("append").parquet(folder)
+    for job, column in ((streams.stream_artist_play_counts, "cnt"), (streams.stream_hourly_minutes_watermark, "plays")):
+        got = job(spark, base, os.path.join(base, job.__name__)).agg(F.sum(column)).first()[0]
+        want = job(spark, small_dir).agg(F.sum(column)).first()[0]
+        assert got == want
+
+
+def test_half_written_snapshot_is_ignored(spark, scratch):
+    folder = os.path.join(scratch, "half_written")
+    spark.range(3).write.parquet(os.path.join(folder, "v=1"))
+    os.makedirs(os.path.join(folder, "v=2"))
+    assert latest_snapshot(spark, folder).count() == 3
+
+
+def test_landed_files_with_spaces_and_late_catalog_rows_load(spark, scratch):
+    """File bodies are made up for the test."""
+    folder, out = os.path.join(scratch, "late_catalog"), os.path.join(scratch, "late_catalog_out")
+    catalog = []
+
+    def land(name):
+        os.makedirs(os.path.join(folder, "landing", "u1"), exist_ok=True)
+        with open(os.path.join(folder, "landing", "u1", name), "w") as f:
+            f.write('[{"ts": "2024-01-01T00:00:00Z", "ms_played": 5}]')
+
+    def rows():
+        return spark.createDataFrame(catalog, "path string, account_id long, file_id long")
+
+    def run():
+        jobs.ingest_landing_stream(spark, folder, rows, out, os.path.join(out, "ck"))
+        return {r.file_id for r in spark.read.parquet(os.path.join(out, "records")).collect()}
+
+    land("a (1).json")
+    land("b+c.json")
+    catalog.append(("landing/u1/a (1).json", 1, 1))
+    assert run() == {1}
+    catalog.append(("landing/u1/b+c.json", 1, 2))
+    catalog.append(("landing/u1/d.json", 1, 3))
+    land("d.json")
+    assert run() == {1, 2, 3}
 
 
 def test_snapshot_keeps_two_versions_within_a_run(spark, small_dir, scratch):
@@ -133,7 +181,7 @@ def test_snapshot_keeps_two_versions_within_a_run(spark, small_dir, scratch):
         jobs.curated(history_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1))
     )
     jobs.upsert_to_snapshot(stream, ["artist_name"], out, ck)
-    versions = snapshot_versions(out)
+    versions = snapshot_versions(spark, out)
     assert len(versions) == 2 and versions[-1] >= 2
     total = latest_snapshot(spark, out).agg(F.sum("cnt")).first()[0]
     assert total == curate(raw_history(spark, small_dir)).count()
