@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from playlog.llm.binaries import packed, unpacked
 from playlog.llm.storage import stored
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 # Marks before a text's first word and after its last.
 START, END = 0, 1
 # Counts up to this are discounted.
@@ -77,9 +77,9 @@ def text_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame,
     """Rows and UTF-8 texts in blocks of about ``BLOCK_BYTES``."""
     rows, texts, size = [], [], 0
     for batch in batches:
-        data = [t.encode() for t in batch["text"]]
         first = 0
-        for i, text in enumerate(data):
+        for i, text in enumerate(batch["text"]):
+            text = text.encode()
             if size and size + len(text) > BLOCK_BYTES:
                 yield pd.concat([*rows, batch.iloc[first:i]]), texts
                 rows, texts, size, first = [], [], 0, i

@@ -31,7 +31,7 @@ BROADCAST_DOCUMENTS = 500_000
 GRAM = 16
 SPREAD = LENGTH - GRAM
 # Bytes of text that a task sorts at once.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 # A place within a block takes the lower bits of a hash, so that equal hashes are ordered by place.
 PLACE = np.uint64((1 << 28) - 1)
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
