@@ -1,7 +1,8 @@
 """Parsing ``ts`` text and deriving calendar columns from it.
 
-Every calendar column comes from one parsed wall-clock value in UTC
-(``timestamp_ntz``), so results never depend on the session time zone.
+Every calendar column comes from one parsed wall-clock value, in UTC unless
+another zone is asked for (``timestamp_ntz``), so results never depend on the
+session time zone.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ def utc_wall_time(ts: Column | str = "ts") -> Column:
     return F.regexp_extract(c, TS_LOCAL_PART, 1).try_cast("timestamp_ntz")
 
 
+def wall_time(ts: Column | str = "ts", tz: str = "UTC") -> Column:
+    """The wall-clock time in ``tz``, an IANA region name, at the instant ``ts``; NULL when unreadable."""
+    utc = utc_wall_time(ts)
+    return utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+
+
 def utc_instant(ts: Column | str = "ts") -> Column:
     """``ts`` text as an instant (``timestamp``) read in UTC, whatever the session zone; NULL when unreadable.
 
@@ -34,7 +41,7 @@ def utc_instant(ts: Column | str = "ts") -> Column:
 
 
 def calendar_columns(wall: Column) -> dict[str, Column]:
-    """The seven calendar columns of a UTC wall-clock ``timestamp_ntz``."""
+    """The seven calendar columns of a wall-clock ``timestamp_ntz``."""
     date = F.to_date(wall)
     return {
         "date": date,

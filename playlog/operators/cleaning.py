@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.functions.calendar import calendar_columns, utc_wall_time
+from playlog.functions.calendar import calendar_columns, wall_time
 from playlog.functions.platforms import platform_label
 from playlog.schema import NAME_COLUMNS, PLATFORM_RULES, PLAY_COLUMNS, PLAYS_COLUMNS, RENAMES
 
@@ -51,8 +51,9 @@ def fill_flag(df: DataFrame, column: str = "skipped", value: bool = False) -> Da
     return df.withColumn(column, F.coalesce(F.col(column).try_cast("boolean"), F.lit(value)))
 
 
-def add_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("date", F.to_date(utc_wall_time("ts")))
+def add_date(df: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The calendar date in ``tz``; give ``add_month_num`` and ``add_hour`` the same zone."""
+    return df.withColumn("date", F.to_date(wall_time("ts", tz)))
 
 
 def add_calendar_labels(df: DataFrame) -> DataFrame:
@@ -62,8 +63,8 @@ def add_calendar_labels(df: DataFrame) -> DataFrame:
     )
 
 
-def add_month_num(df: DataFrame) -> DataFrame:
-    return df.withColumn("month_num", F.month(utc_wall_time("ts")))
+def add_month_num(df: DataFrame, tz: str = "UTC") -> DataFrame:
+    return df.withColumn("month_num", F.month(wall_time("ts", tz)))
 
 
 def add_day_num(df: DataFrame) -> DataFrame:
@@ -71,8 +72,8 @@ def add_day_num(df: DataFrame) -> DataFrame:
     return df.withColumn("day_num", F.dayofweek("date"))
 
 
-def add_hour(df: DataFrame) -> DataFrame:
-    return df.withColumn("hour", F.hour(utc_wall_time("ts")))
+def add_hour(df: DataFrame, tz: str = "UTC") -> DataFrame:
+    return df.withColumn("hour", F.hour(wall_time("ts", tz)))
 
 
 def cast_columns(df: DataFrame, columns: Iterable[str] = INT_COLUMNS, to: str = "int") -> DataFrame:
@@ -80,12 +81,13 @@ def cast_columns(df: DataFrame, columns: Iterable[str] = INT_COLUMNS, to: str =
     return df.withColumns({c: F.col(c).try_cast(to) for c in columns})
 
 
-def curate(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def curate(raw: DataFrame, extra: Sequence[str] = (), tz: str = "UTC") -> DataFrame:
     """Clean the raw history into ``plays``: the 17 columns, then any ``extra`` raw columns.
 
     Renames the metadata columns, normalizes the platform, drops rows missing a
     name, makes NULL ``skipped`` false and derives the calendar columns from
-    ``ts`` read as UTC. Unreadable ``ts`` leaves the calendar columns NULL.
+    ``ts``, read as UTC and shown on the clocks of ``tz``. Unreadable ``ts``
+    leaves the calendar columns NULL.
     """
     df = (
         raw.transform(rename_columns)
@@ -95,5 +97,5 @@ def curate(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         .transform(fill_flag)
     )
     # The parsed time is its own column so the text is parsed once per row, not once per calendar column.
-    timed = df.withColumn("_wall", utc_wall_time("ts"))
+    timed = df.withColumn("_wall", wall_time("ts", tz))
     return timed.withColumns(calendar_columns(F.col("_wall"))).select(*PLAYS_COLUMNS, *extra)

@@ -1,6 +1,6 @@
-"""PageRank over a weighted directed graph held as an edge DataFrame.
+"""PageRank and connected components of graphs held as edge DataFrames.
 
-Each iteration is one join of the normalized edges with the current scores
+Each iteration of PageRank is one join of the normalized edges with the current scores
 and one aggregation by target; the mass of nodes without out-edges is one
 scalar per iteration. Scores are checkpointed to the session's reliable
 checkpoint folder every iteration, so lineage stays short and a lost
@@ -91,3 +91,30 @@ def pagerank(
         if change < tol:
             return ranks.select("node", "score")
     raise RuntimeError(f"scores still change by more than {tol} after {max_iter} steps; allow more steps or a larger tol")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node on an edge ``(src, dst)``; a component is named by its smallest node.
+
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours, then its smaller ones, to the smallest node it knows. The
+    graph shrinks to one star per component in a number of steps that grows
+    with the logarithm of its size. No node's neighbours are gathered in one place.
+    """
+    checkpoint_root(edges.sparkSession)
+
+    def smallest(links: DataFrame) -> DataFrame:
+        return links.join(links.groupBy("src").agg(F.min("dst").alias("low")), "src")
+
+    links = edges.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == before:
+            return links.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(links.select("dst", "dst").distinct())
+        before = state
+        both = smallest(links.union(links.select("dst", "src")))
+        links = both.where("dst > src").select(F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct()
+        lower = smallest(links)
+        links = lower.where("dst <> low").select(F.col("dst").alias("src"), F.col("low").alias("dst")).union(lower.select("src", "low"))
+        links = links.distinct().checkpoint()

@@ -12,10 +12,12 @@ from playlog.schema import IDENTITY_COLUMNS
 def dedupe_repeated_plays(history: DataFrame) -> DataFrame:
     """One row per play record (account and all export fields, NULLs equal), with copies and first file.
 
-    Spark combines repeats inside each task before the shuffle, so a record
-    repeated many times moves once per task.
+    Few records repeat, so rows move once, by some of their fields, and are
+    combined where they arrive. Time, track and length are among these fields
+    because one account, or its records without a time, may be many.
     """
-    return history.groupBy(*IDENTITY_COLUMNS).agg(
+    gathered = history.repartition("account_id", "ts", "master_metadata_track_name", "ms_played")
+    return gathered.groupBy(*IDENTITY_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"), F.min("file_id").alias("first_file_id")
     )
 

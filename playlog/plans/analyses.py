@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.zones import region_zone_names, zone_table
-from playlog.operators import graph, history, local_time, sequences, sketches
+from playlog.operators import graph, history, identities, local_time, sequences, sketches
+from playlog.operators.cleaning import curate
 from playlog.plans.common import PLAYS_SQL, SQL_WALL, history as raw_history, plays, plays_with_account, sql_minutes
 from playlog.schema import EXPORT_FILES, IDENTITY_COLUMNS, LISTENERS
 from playlog.sources.tables import read_table, save_table, work_dir
@@ -30,6 +31,26 @@ FROM g GROUP BY account_id, sid
 """
 
 
+def elapsed_listening_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each listener really listened: time under overlapping or repeated plays counts once."""
+    return sequences.elapsed_time(plays_with_account(spark, data_dir))
+
+
+ELAPSED_LISTENING_TIME_SQL = PLAYS_SQL + f"""
+, x AS (SELECT account_id, ms_played, epoch_ms({SQL_WALL}) AS e FROM plays WHERE date IS NOT NULL AND ms_played > 0),
+y AS (SELECT *, e - ms_played AS s, max(e) OVER (PARTITION BY account_id ORDER BY e - ms_played
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM x)
+SELECT account_id, CAST(sum(ms_played) AS BIGINT) AS played_ms,
+       CAST(sum(greatest(e - greatest(s, before), 0)) AS BIGINT) AS elapsed_ms
+FROM y GROUP BY account_id
+"""
+
+
+def resolve_song_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every artist and track name with its plays and the most played name of the same song."""
+    return identities.song_identities(curate(raw_history(spark, data_dir), extra=["track_uri"]))
+
+
 def artist_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of artists on the graph of which artist listeners play next."""
     edges = sequences.artist_transitions(plays_with_account(spark, data_dir))

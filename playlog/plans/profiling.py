@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.operators import profiling as pr
+from playlog.operators.cleaning import curate
 from playlog.plans.common import PLAYS_SQL, SQL_PLATFORM, SQL_WALL, history, plays
 from playlog.schema import PLAYS_COLUMNS
 from playlog.sources.tables import work_dir
@@ -20,6 +21,16 @@ def curate_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 CURATE_PLAYS_SQL = PLAYS_SQL + f"SELECT {', '.join(PLAYS_COLUMNS)} FROM plays"
 
 
+def curate_plays_in_zone(spark: SparkSession, data_dir: str, tz: str = "Australia/Adelaide") -> DataFrame:
+    """The plays table with every calendar column on the clocks of one time zone, daylight saving included."""
+    return curate(history(spark, data_dir), tz=tz)
+
+
+CURATE_PLAYS_IN_ZONE_SQL = CURATE_PLAYS_SQL.replace(
+    f"{SQL_WALL} AS w", f"timezone('Australia/Adelaide', timezone('UTC', {SQL_WALL})) AS w"
+)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.column_profile(history(spark, data_dir))
 

@@ -59,13 +59,16 @@ def save_table(
 
     With ``path`` the table is external and its files live there. With
     ``partition_by`` each value gets its own folder, so filters on it read only
-    matching folders; partition columns read back last.
+    matching folders; partition columns read back last. Rows are gathered by
+    these columns first and large values split again, so that each folder gets
+    few, even files.
     """
-    writer = df.write.format(format).mode("overwrite")
+    folders = [partition_by] if isinstance(partition_by, str) else partition_by or []
+    if folders:
+        df = df.hint("rebalance", *folders)
+    writer = df.write.format(format).mode("overwrite").partitionBy(*folders)
     if path is not None:
         writer = writer.option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.saveAsTable(name)
 
 

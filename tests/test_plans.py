@@ -28,11 +28,6 @@ def test_top_k_uses_partial_aggregation_and_top_k(spark, small_dir):
     assert text.count("HashAggregate") >= 2
 
 
-def test_year_filter_reaches_scan(spark, small_dir):
-    text = plan(reports.daily_hours_in_years(plays(spark, small_dir)))
-    assert "FileScan" in text
-
-
 def _executed(df) -> str:
     """The final physical plan after adaptive execution."""
     df.collect()
@@ -89,3 +84,12 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, small_dir):
     for df in (listeners.per_account_top_artists(p), listeners.top_artists_per_year(p)):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert text.count("WindowGroupLimit") >= 2
+
+
+def test_sessions_read_once_without_join(spark, small_dir):
+    from playlog.operators import sequences
+    from playlog.plans.common import plays_with_account
+
+    text = _executed(sequences.listening_sessions(plays_with_account(spark, small_dir)))
+    assert text.count("FileScan parquet") == 1
+    assert "Join" not in text

@@ -78,6 +78,39 @@ def test_sessions_on_real_rows(spark, small_dir):
     assert got == brute_sessions([tuple(r) for r in p.collect()])
 
 
+def brute_elapsed(rows):
+    """Per account, the sum of lengths and the number of milliseconds in the union of intervals."""
+    by_acc = defaultdict(list)
+    for acc, ts, _, _, ms in rows:
+        t = _parse(ts)
+        if t is not None and ms is not None and ms > 0:
+            end = (t - dt.datetime(1970, 1, 1)) // dt.timedelta(milliseconds=1)
+            by_acc[acc].append((end - ms, end))
+    out = []
+    for acc, spans in by_acc.items():
+        total, reached = 0, None
+        for a, b in sorted(spans):
+            a = a if reached is None else max(a, reached)
+            total += max(0, b - a)
+            reached = b if reached is None else max(b, reached)
+        out.append((acc, sum(b - a for a, b in spans), total))
+    return sorted(out, key=repr)
+
+
+def test_elapsed_time_matches_brute_force(spark, small_dir):
+    # Made-up plays: repeats, one play over several hours around short ones, no account.
+    rows = [
+        (1, "2024-01-01T10:00:00.1239Z", "A", "t", 60_000), (1, "2024-01-01T10:00:00.1239Z", "A", "t", 60_000),
+        (1, "2024-01-01T15:00:00Z", "A", "t", 5 * 3_600_000), (1, "2024-01-01T12:30:00Z", "B", "t", 1000),
+        (1, "2024-01-01T15:00:01Z", "B", "t", 3000), (2, "1969-12-31T23:59:59.9995Z", "B", "t", 10),
+        (None, "2024-01-01T10:00:00Z", "B", "t", 7), (3, "2024-01-01T10:00:00Z", "B", "t", 0), (3, None, "B", "t", 5),
+    ]
+    made = spark.createDataFrame(rows, _made_up_plays(spark).schema)
+    real = plays_with_account(spark, small_dir).select(*made.columns)
+    for df in (made, real):
+        assert sorted((tuple(r) for r in sequences.elapsed_time(df).collect()), key=repr) == brute_elapsed([tuple(r) for r in df.collect()])
+
+
 def brute_transitions(rows):
     by_acc = defaultdict(list)
     for acc, ts, artist, track, _ in rows:
