@@ -15,8 +15,12 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlog.functions.sizing import broadcast_if_small
 from playlog.sources.tables import checkpoint_root
 
+# Listener-artist counts that one block of the factorization holds.
+RATINGS_PER_BLOCK = 2_000_000
+
 # Categorical and numeric inputs of the skip model; ``skipped`` itself is never a feature.
 SKIP_CATEGORIES = ["reason_end", "reason_start", "platform", "conn_country"]
 SKIP_NUMBERS = ["log_ms", "shuffle_f", "offline_f", "hour_f", "day_num_f"]
@@ -79,12 +83,34 @@ def dense_ids(df: DataFrame, column: str, id_column: str, buckets: int = 1024) -
     )
 
 
-def recommend_artists(p: DataFrame, k: int = 10, light_limit: int = 200, rank: int = 16, seed: int = 7) -> DataFrame:
-    """Per listener, ``k`` artists not yet played, scored by implicit-feedback ALS on play counts.
+def _top(df: DataFrame, by: str, order: list, k: int) -> DataFrame:
+    """The first ``k`` rows per value of ``by``, numbered in ``rank``."""
+    return df.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(*order))).where(F.col("rank") <= k)
+
+
+def candidate_artists(ratings: DataFrame, favourites: int = 20, neighbours: int = 50, popular: int = 200) -> DataFrame:
+    """``(user, item)``: artists worth scoring for each listener, none of them played by that listener.
+
+    These are, for each of a listener's ``favourites`` most played artists,
+    the ``neighbours`` that are most often favourites of the same people, and
+    the ``popular`` artists with the most listeners. So the work grows with
+    the number of listeners, not with listeners times artists.
+    """
+    liked = _top(ratings, "user", [F.desc("plays"), "item"], favourites).select("user", "item").checkpoint()
+    pairs = liked.join(liked.select("user", F.col("item").alias("near")), "user").where("item <> near")
+    shared = pairs.groupBy("item", "near").agg(F.count(F.lit(1)).alias("n"))
+    near = _top(shared, "item", [F.desc("n"), "near"], neighbours).select("item", "near").checkpoint()
+    close = liked.join(broadcast_if_small(near), "item").select("user", F.col("near").alias("item"))
+    listeners = ratings.groupBy("item").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "item").limit(popular)
+    known = F.array(*[F.lit(r["item"]) for r in listeners.collect()]).cast("array<int>")
+    common = ratings.select("user").distinct().select("user", F.explode(known).alias("item"))
+    return close.union(common).distinct().join(ratings, ["user", "item"], "left_anti")
+
+
+def recommend_artists(p: DataFrame, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
+    """``(account_id, rank, artist_name, score)``: per listener up to ``k`` artists not yet played.
 
-    To exclude played artists exactly, each listener asks for ``k`` plus as
-    many candidates as artists it has played: listeners with at most
-    ``light_limit`` played artists in one pass, the rest in a second.
+    Candidates are scored by implicit-feedback ALS on play counts.
     """
     checkpoint_root(p.sparkSession)
     counts = p.groupBy("account_id", "artist_name").agg(F.count(F.lit(1)).alias("plays"))
@@ -93,23 +119,18 @@ def recommend_artists(p: DataFrame, k: int = 10, light_limit: int = 200, rank: i
     ratings = counts.join(users, "account_id").join(items, "artist_name").select(
         "user", "item", F.col("plays").cast("float").alias("plays")
     ).checkpoint()
+    blocks = 10 + ratings.count() // RATINGS_PER_BLOCK
     model = ALS(
         rank=rank, maxIter=10, regParam=0.05, alpha=1.0, implicitPrefs=True, userCol="user", itemCol="item",
-        ratingCol="plays", coldStartStrategy="drop", seed=seed,
+        ratingCol="plays", numUserBlocks=blocks, numItemBlocks=blocks, seed=seed,
     ).fit(ratings)
-    played = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("n_played"))
-    light = played.where(F.col("n_played") <= light_limit)
-    heavy = played.where(F.col("n_played") > light_limit)
-    recs = model.recommendForUserSubset(light.select("user"), k + light_limit)
-    heavy_max = heavy.agg(F.max("n_played")).first()[0]
-    if heavy_max is not None:
-        recs = recs.unionByName(model.recommendForUserSubset(heavy.select("user"), k + int(heavy_max)))
-    candidates = recs.select("user", F.explode("recommendations").alias("r")).select(
-        "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")
+    taste = model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("taste"))
+    style = model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("style"))
+    products = F.zip_with("taste", "style", lambda a, b: a.cast("double") * b)
+    scored = candidate_artists(ratings).join(taste, "user").join(style, "item").select(
+        "user", "item", F.aggregate(products, F.lit(0.0), lambda total, x: total + x).alias("score")
     )
-    unseen = candidates.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.desc("score"), "item")
-    top = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = _top(scored, "user", [F.desc("score"), "item"], k)
     return top.join(users, "user").join(items, "item").select("account_id", "rank", "artist_name", "score")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 from playlog.operators import models
 from playlog.plans import models as model_jobs
 from playlog.plans.common import plays_with_account
@@ -22,7 +25,7 @@ def test_dense_ids_are_unique_and_dense(spark, small_dir):
 
 def test_recommendations_are_unplayed(spark, small_dir):
     p = plays_with_account(spark, small_dir)
-    recs = models.recommend_artists(p, k=5, light_limit=3)
+    recs = models.recommend_artists(p, k=5)
     played = p.select("account_id", "artist_name").distinct()
     assert recs.join(played, ["account_id", "artist_name"]).count() == 0
     per_user = {r.account_id: r.n for r in recs.groupBy("account_id").count().toDF("account_id", "n").collect()}
@@ -30,6 +33,37 @@ def test_recommendations_are_unplayed(spark, small_dir):
     assert set(per_user) == {r.account_id for r in p.select("account_id").distinct().collect()}
 
 
+def test_recommendations_beat_popularity_on_hidden_plays(spark):
+    # Made-up plays: 20 listeners of artists 0-29 and 60 of artists 30-59, each knowing half of its group's artists.
+    rng = random.Random(3)
+    rows, hidden = [], {}
+    for account in range(80):
+        group = range(30) if account < 20 else range(30, 60)
+        known = rng.sample(group, 15)
+        hidden[account] = {f"artist {i}" for i in group if i not in known}
+        rows += [(account, f"artist {i}") for i in known for _ in range(rng.randint(1, 5))]
+    recs = models.recommend_artists(spark.createDataFrame(rows, "account_id long, artist_name string"), k=5).collect()
+    hits = sum(r.artist_name in hidden[r.account_id] for r in recs)
+
+    fans = Counter(name for _, name in set(rows))
+    played = {(a, n) for a, n in rows}
+    popular = [(a, n) for a in hidden for n in [n for n, _ in fans.most_common() if (a, n) not in played][:5]]
+    assert len(recs) == len(popular) == 400
+    assert hits > 1.2 * sum(n in hidden[a] for a, n in popular)
+
+
+def test_recommendations_score_no_cross_product(spark, small_dir):
+    plan = models.recommend_artists(plays_with_account(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_clusters_separate_different_habits(spark):
+    # Made-up plays: three listeners on Monday mornings, three on Saturday nights.
+    rows = [(a, 2 if a < 3 else 7, (8 if a < 3 else 22) + i % 2) for a in range(6) for i in range(10 + a)]
+    found = {r.account_id: r.cluster for r in models.taste_clusters(spark.createDataFrame(rows, "account_id long, day_num int, hour int"), k=2).collect()}
+    assert found[0] == found[1] == found[2] != found[3] == found[4] == found[5]
+
+
 def test_clusters_cover_every_listener(spark, small_dir):
     p = plays_with_account(spark, small_dir)
     got = model_jobs.listener_taste_clusters(spark, small_dir).collect()
