@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+import posixpath
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.sources.tables import hadoop_path, work_dir
+
 # Rules of one list may take this many bytes: every executor keeps a copy of the file.
 MAX_RULE_BYTES = 1 << 30
+# Bytes written to the shared folder at a time.
+PART_BYTES = 1 << 24
 
 
 def digests(keys) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(k) for k in keys), np.uint64)
 
 
-def write_rules(rules: Mapping[str, str], path: str) -> None:
-    """Write ``rules`` (``host/path`` to ``allow`` or ``block``) as one file that readers memory-map.
+def rule_list(rules: Mapping[str, str]) -> bytes:
+    """``rules`` (``host/path`` to ``allow`` or ``block``) as the content of a file that readers memory-map.
 
     Parts: the number of rules, their path lengths as a bit set, then arrays in
     digest order: digests, verdicts and the ends of the full strings; last the
@@ -36,10 +39,22 @@ def write_rules(rules: Mapping[str, str], path: str) -> None:
     blocks = np.array([v == "block" for v in rules.values()], np.uint8)
     ends = np.cumsum([len(names[i]) for i in order], dtype=np.uint64)
     lengths = np.unique([len(r.partition("/")[2]) + 1 for r in rules]).astype(np.uint64)
-    with open(path, "wb") as f:
-        f.write(np.array([len(names), len(lengths)], np.uint64).tobytes())
-        f.write(lengths.tobytes() + keys[order].tobytes() + ends.tobytes() + blocks[order].tobytes())
-        f.writelines(names[i] for i in order)
+    head = np.array([len(names), len(lengths)], np.uint64)
+    arrays = [a.tobytes() for a in (head, lengths, keys[order], ends, blocks[order])]
+    return b"".join([*arrays, *(names[i] for i in order)])
+
+
+def _share(spark: SparkSession, data: bytes) -> str:
+    """Write ``data`` to the session's shared folder and have every executor fetch it; returns the file's name."""
+    files, path = hadoop_path(spark, work_dir(spark, "url-rules"))
+    out = files.create(path)
+    try:
+        for at in range(0, len(data), PART_BYTES):
+            out.write(data[at : at + PART_BYTES])
+    finally:
+        out.close()
+    spark.sparkContext.addFile(path.toString())
+    return posixpath.basename(path.toString())
 
 
 class Rules:
@@ -85,12 +100,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], default: str = "allow
     rule fits get ``default``. The host is lower-cased (A-Z); a NULL url or one
     without ``://`` has an empty host and path, which no rule fits.
     """
-    sc = pages.sparkSession.sparkContext
-    handle, file = tempfile.mkstemp(prefix="url-rules-", suffix=".bin")
-    os.close(handle)
-    write_rules(rules, file)
-    sc.addFile(file)
-    name = os.path.basename(file)
+    name = _share(pages.sparkSession, rule_list(rules))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Rules(SparkFiles.get(name))

@@ -38,7 +38,7 @@ def test_equal_digests_are_told_apart(tmp_path, monkeypatch):
     import numpy as np
 
     monkeypatch.setattr(url_filter, "digests", lambda keys: np.array([7 for _ in keys], np.uint64))
-    url_filter.write_rules({"a.org/": "block", "b.org/": "allow"}, str(tmp_path / "rules"))
+    (tmp_path / "rules").write_bytes(url_filter.rule_list({"a.org/": "block", "b.org/": "allow"}))
     rules = url_filter.Rules(str(tmp_path / "rules"))
     places = rules.find([b"b.org/", b"c.org/", b"a.org/"])
     assert places[1] == -1 and [int(rules.blocks[places[i]]) for i in (0, 2)] == [0, 1]
