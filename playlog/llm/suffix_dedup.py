@@ -21,13 +21,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.functions.sizing import broadcast_if_small
 from playlog.llm.binaries import packed, unpacked
 from playlog.llm.storage import stored
 
 LENGTH = 50
-# Up to so many documents with repeats, their ranges go to all tasks and no text is moved.
-BROADCAST_DOCUMENTS = 500_000
+# Repeated ranges of up to so many bytes go to all tasks, and no text is moved.
+BROADCAST_BYTES = 64 << 20
 GRAM = 16
 SPREAD = LENGTH - GRAM
 # Bytes of text that a task sorts at once.
@@ -337,6 +336,9 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = dict(docs.dtypes)["doc_id"]
-    return texts.join(broadcast_if_small(stored(spans, "repeated-spans"), BROADCAST_DOCUMENTS), "doc_id", "left").mapInPandas(
+    spans = stored(spans, "repeated-spans")
+    # Eight bytes a range, and about 64 for each document's row.
+    size = spans.agg(F.sum(8 * F.size("spans") + 64)).first()[0] or 0
+    return texts.join(F.broadcast(spans) if size <= BROADCAST_BYTES else spans, "doc_id", "left").mapInPandas(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
