@@ -206,7 +206,8 @@ def similar_classes(docs: DataFrame) -> DataFrame:
     is the smallest id that links lead to. ``n_equal`` counts the documents
     with the same set, and ``n_links`` the links found from it to other sets.
     Within a group in which many sets resemble each other a set may be linked
-    to the most typical ones alone. A text without words, NULL included,
+    to the most typical ones alone, and one that is barely similar to a few
+    others there may stay unlinked. A text without words, NULL included,
     is a class by itself. Other columns of ``docs`` are ignored.
     """
     checkpoint_root(docs.sparkSession)
