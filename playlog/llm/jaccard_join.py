@@ -4,8 +4,9 @@ Each run sends every set of shingles down a random tree: a node picks places of
 the set's MinHash signature, and sets go on together while their values agree.
 Sets alike in four fifths of their shingles stay together on some path of most
 runs; others part soon. Nodes with few sets are compared pair by pair, larger
-ones split further. Sets that no split parts resemble each other, so there each
-is compared with the one most typical of them.
+ones split further. Sets that no split parts form dense groups. These are
+compared in full, block against block, and a block sends on each set's number of
+links and the class it belongs to, not the links themselves.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.sizing import broadcast_if_small
@@ -31,7 +32,13 @@ DEPTH = 5
 SMALL_NODE = 12
 # Signatures of pairs alike in 0.8 agree this often but for one pair in several thousand.
 AGREEMENT = 0.6
-TYPICAL_SAMPLE = 32
+# Dense groups are compared in blocks of about so many sets, and of so many shingles.
+BLOCK_SETS = 512
+BLOCK_SHINGLES = 1 << 19
+# Sets whose sizes differ by more than this factor are not similar.
+SIZE_STEP = 1.01 / SIMILARITY
+# So many shingles at a time are counted in a block.
+COLUMNS = 4096
 
 _RANDOM = np.random.default_rng(17).integers(1, 2**63, (2, PLACES), np.uint64) | np.uint64(1)
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -98,25 +105,8 @@ def _close_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(np.concatenate(out) if out else np.empty((0, 2), np.int64), columns=["a", "b"])
 
 
-def _typical(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each node's most frequent value at every place of the sampled signatures."""
-    for batch in batches:
-        rows = []
-        for node, sample in zip(batch["node"], batch["sample"]):
-            matrix = np.frombuffer(b"".join(sample), "<u4").reshape(len(sample), -1)
-            votes = (matrix[:, None] == matrix).sum(0)
-            rows.append((node, matrix[votes.argmax(0), np.arange(PLACES)].tobytes()))
-        yield pd.DataFrame(rows, columns=["node", "typical"])
-
-
-def _likeness(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch[c]), "<u4").reshape(-1, PLACES) for c in ("signature", "typical"))
-        yield batch[["node", "id"]].assign(likeness=_agreement(a, b))
-
-
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` (``a < b``) of ``sets`` (``id, signature``) that may be similar."""
+def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where ``sets`` (``id, signature``) may be similar: pairs ``a, b`` (``a < b``), and dense groups ``id, class_id``."""
     value = "substring(signature, 4 * {0} + 1, 4)"
     nodes = sets.select("id", F.explode(F.array(*[F.expr(f"xxhash64({r}, {value.format(r)})") for r in range(RUNS)])).alias("node"))
     found = []
@@ -129,7 +119,7 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
         found.append(small.select("members").mapInPandas(_close_pairs, "a long, b long").distinct())
         large = held.where(F.col("n") > SMALL_NODE).select("node", "id", "signature")
         if large.isEmpty():
-            return _union(found)
+            break
         if level < DEPTH - 1:
             # One place goes on from every node, a second from one node in four: 1 / SIMILARITY paths on average.
             first, second = (f"pmod(xxhash64(node, {i}), {PLACES})" for i in (1, 2))
@@ -138,13 +128,9 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
                 f"xxhash64(node, 2, {value.format(second)})), array(xxhash64(node, 1, {value.format(first)})))"
             )
             nodes = large.select("id", F.explode(paths).alias("node"))
-    order = Window.partitionBy("node").orderBy(F.xxhash64("id"))
-    sample = large.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= TYPICAL_SAMPLE)
-    typical = sample.groupBy("node").agg(F.collect_list("signature").alias("sample")).mapInPandas(_typical, "node long, typical binary")
-    likeness = large.join(typical, "node").mapInPandas(_likeness, "node long, id long, likeness double").checkpoint()
-    centres = likeness.groupBy("node").agg(F.max(F.struct("likeness", (-F.col("id")).alias("id"))).alias("top"))
-    stars = likeness.join(centres.select("node", (-F.col("top.id")).alias("centre")), "node").where("id != centre")
-    return _union([*found, stars.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))])
+    first = large.groupBy("node").agg(F.min("id").alias("a"))
+    together = large.join(first, "node").where("id != a").select("a", F.col("id").alias("b")).distinct()
+    return _union(found), connected(together)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -154,9 +140,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out.distinct()
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The ``pairs`` whose texts share at least ``similarity`` of all their shingles, counted exactly."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+def _shingles(asked: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, shingles`` of the documents in ``asked`` (``doc_id``)."""
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, texts in text_blocks(batches):
@@ -165,23 +150,87 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILAR
             parts = [value[a:b].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends)]
             yield pd.DataFrame({"id": rows["doc_id"], "shingles": parts})
 
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(broadcast_if_small(asked), "doc_id", "left_semi")
+    return texts.mapInPandas(collect, "id long, shingles binary").groupBy("id").agg(F.min("shingles").alias("shingles"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` of ``sets`` (``id, shingles``) that are similar, counted exactly."""
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["x"], batch["y"]):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(common >= similarity * (len(x) + len(y) - common))
+                keep.append(common >= SIMILARITY * (len(x) + len(y) - common))
             yield batch.loc[keep, ["a", "b"]]
 
-    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(broadcast_if_small(asked), "doc_id", "left_semi")
-    sets = texts.mapInPandas(collect, "id long, shingles binary").groupBy("id").agg(F.min("shingles").alias("shingles")).checkpoint()
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"
     )
     return both.select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
 
 
+def _block_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between the two sides of ``rows``, or within the only side: each linked set's number of them and its class."""
+    sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+    ids, size, n = rows["id"].to_numpy(), np.array([len(s) for s in sets]), len(sets)
+    right = rows["other"].to_numpy()
+    within = bool(rows["within"].iloc[0])
+    x, y = (np.arange(n),) * 2 if within else (np.flatnonzero(~right), np.flatnonzero(right))
+    near = np.zeros((n, n), bool)
+    if len(x) and len(y):
+        _, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = times[code] > 1
+        owner, code = np.repeat(np.arange(n), size)[shared], (np.cumsum(times > 1) - 1)[code[shared]]
+        order = np.argsort(code, kind="stable")
+        owner, code = owner[order], code[order]
+        common = np.zeros((len(x), len(y)), np.float32)
+        for first in range(0, int((times > 1).sum()), COLUMNS):
+            a, b = np.searchsorted(code, [first, first + COLUMNS])
+            held = np.zeros((n, COLUMNS), np.float32)
+            held[owner[a:b], code[a:b] - first] = 1
+            common += held[x] @ held[y].T
+        near[np.ix_(x, y)] = common >= SIMILARITY * (size[x][:, None] + size[y] - common)
+        near |= near.T
+        np.fill_diagonal(near, False)
+    links, root = near.sum(1), np.full(n, -1)
+    for i in np.flatnonzero(links):
+        reached = (np.arange(n) == i) & (root < 0)
+        while reached.any():
+            root[reached] = i
+            reached = near[reached].any(0) & (root < 0)
+    linked = links > 0
+    return pd.DataFrame({"a": ids[root[linked]], "b": ids[linked], "n_links": links[linked]})
+
+
+def dense_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b, n_links``: links of set ``b`` within its group, in parts to be added up, and a set ``a`` that they lead to.
+
+    Every two sets of a group (``id, class_id``) meet in one task, unless their sizes alone keep them from being similar.
+    """
+    size = F.length("shingles") / 8
+    members = groups.join(sets, "id").withColumn("step", F.floor(F.log(size) / F.log(F.lit(SIZE_STEP)))).checkpoint()
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum(size) / BLOCK_SHINGLES))
+    steps = members.groupBy("class_id", "step").agg(blocks.alias("blocks")).checkpoint()
+    larger = steps.select("class_id", (F.col("step") - 1).alias("step"), F.col("blocks").alias("larger"))
+    smaller = steps.select("class_id", (F.col("step") + 1).alias("step"), F.col("blocks").alias("smaller"))
+    counts = steps.join(larger, ["class_id", "step"], "left").join(smaller, ["class_id", "step"], "left")
+    placed = members.join(counts, ["class_id", "step"]).withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+    meetings = F.expr(
+        """concat(
+            transform(sequence(0L, blocks - 1), o -> named_struct(
+                'low', step, 'high', step, 'i', least(block, o), 'j', greatest(block, o), 'other', block > o, 'within', block = o)),
+            transform(IF(larger IS NULL, array(), sequence(0L, larger - 1)), o -> named_struct(
+                'low', step, 'high', step + 1, 'i', block, 'j', o, 'other', false, 'within', false)),
+            transform(IF(smaller IS NULL, array(), sequence(0L, smaller - 1)), o -> named_struct(
+                'low', step - 1, 'high', step, 'i', o, 'j', block, 'other', true, 'within', false)))"""
+    )
+    dealt = placed.select("class_id", "id", "shingles", F.explode(meetings).alias("m")).select("class_id", "id", "shingles", "m.*")
+    return dealt.groupBy("class_id", "low", "high", "i", "j").applyInPandas(_block_links, "a long, b long, n_links long")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``id, class_id`` for every end of ``links`` (``a, b``): the smallest id that links lead to."""
     both = links.select("a", "b").union(links.select("b", "a")).checkpoint()
@@ -204,11 +253,9 @@ def similar_classes(docs: DataFrame) -> DataFrame:
     Documents are linked when their sets of five-word shingles (A-Z as a-z,
     white space ignored) have a Jaccard similarity of at least 0.8; ``class_id``
     is the smallest id that links lead to. ``n_equal`` counts the documents
-    with the same set, and ``n_links`` the links found from it to other sets.
-    Within a group in which many sets resemble each other a set may be linked
-    to the most typical ones alone, and one that is barely similar to a few
-    others there may stay unlinked. A text without words, NULL included,
-    is a class by itself. Other columns of ``docs`` are ignored.
+    with the same set, and ``n_links`` the links from it to other sets.
+    A text without words, NULL included, is a class by itself. Other columns
+    of ``docs`` are ignored.
     """
     checkpoint_root(docs.sparkSession)
     signed = _signatures(docs).checkpoint()
@@ -218,9 +265,23 @@ def similar_classes(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n_equal"), F.first("signature").alias("signature"))
         .checkpoint()
     )
-    links = similar_pairs(candidate_pairs(sets.select("id", "signature")), docs).checkpoint()
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
-    known = sets.select("same", "size", "id", "n_equal").join(connected(links), "id", "left").join(degree, "id", "left")
+    pairs, groups = candidate_pairs(sets.select("id", "signature"))
+    # Pairs within one dense group are counted there.
+    pairs = (
+        pairs.join(groups.select(F.col("id").alias("a"), F.col("class_id").alias("x")), "a", "left")
+        .join(groups.select(F.col("id").alias("b"), F.col("class_id").alias("y")), "b", "left")
+        .where("x IS NULL OR y IS NULL OR x != y")
+        .select("a", "b")
+        .checkpoint()
+    )
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(groups.select("id")).distinct().checkpoint()
+    shingles = _shingles(asked, docs).checkpoint()
+    links = similar_pairs(pairs, shingles).checkpoint()
+    dense = dense_links(groups, shingles).checkpoint()
+    counted = links.select(F.explode(F.array("a", "b")).alias("id"), F.lit(1).alias("n_links")).union(dense.select("b", "n_links"))
+    degree = counted.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    classes = connected(links.union(dense.where("a != b").select("a", "b")))
+    known = sets.select("same", "size", "id", "n_equal").join(classes, "id", "left").join(degree, "id", "left")
     return signed.select("doc_id", "same", "size").join(known, ["same", "size"], "left").select(
         "doc_id",
         F.coalesce("class_id", "id", "doc_id").alias("class_id"),

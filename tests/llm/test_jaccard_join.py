@@ -56,7 +56,24 @@ def test_large_group_and_chains(spark):
     rows = list(enumerate(texts))
     got = {r.doc_id: r for r in similar_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [got[i].class_id for i in range(201)] == [0] * 151 + list(range(151, 201))
-    assert all((got[i].n_links > 0) == (i < 151) for i in range(201))
+    assert [got[i].n_links for i in range(201)] == [150] * 151 + [0] * 50
+
+
+def test_links_between_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    original = [f"w{rng.randrange(5000)}" for _ in range(200)]
+    texts = []
+    for _ in range(120):  # near copies of several lengths, some too far apart to be linked
+        words = original[: rng.randrange(120, 201)]
+        words[rng.randrange(len(words))] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    sets = [shingles(t) for t in texts]
+    want = [sum(a is not b and len(a & b) >= 0.8 * len(a | b) for b in sets) for a in sets]
+    monkeypatch.setattr("playlog.llm.jaccard_join.BLOCK_SETS", 16)
+    got = similar_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: r.n_links for r in got}
+    assert sum(found.values()) >= 0.999 * sum(want)
+    assert all(found[i] <= n for i, n in enumerate(want))
 
 
 def test_connected_chain(spark):
