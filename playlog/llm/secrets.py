@@ -13,18 +13,28 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 MIN_ASSIGNED = 6
 
-# Unbroken strings of 20 or more key characters, with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+# Unbroken strings of 20 or more key characters, with a digit or letters of both cases among them.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9]|[a-z+/_=-]*[A-Z][A-Z+/_=-]*[a-z]|[A-Z+/_=-]*[a-z][a-z+/_=-]*[A-Z])"
+    r"[A-Za-z0-9+/_=-]{20,}"
+)
 WINDOW = 20
-# Bits per character from which a window looks random, by the characters the string is made of.
-HEX_BITS = 3.0
-MIXED_BITS = 3.9
-# Strings that look random but are no secrets: UUIDs, placeholders, counting sequences, slugs of lower-case words.
+# Bits per character from which a window looks random, by the characters the string is made of; the first fit counts.
+# About one in a thousand random strings of 20 characters of each class stays below.
+RANDOM_BITS = (
+    (r"^[0-9]+$", 2.3),
+    (r"^[0-9a-fA-F-]+$", 2.7),
+    (r"^(?:[a-z0-9+/_=-]+|[A-Z0-9+/_=-]+)$", 3.2),
+    (r"^[A-Za-z0-9+/_=-]+$", 3.48),
+)
+# Strings that look random but are no secrets: UUIDs, placeholders, counting sequences, slugs of lower-case words,
+# and words without digits in which every capital begins a word.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|placeholder|x{6}",
     r"(?i)0123456789|abcdefghij",
     r"^[a-z]+([-_/][a-z]+)*[-_/]?[0-9]*/?$",
+    r"^(?!.*(?:[0-9]|[A-Z](?![a-z]{2})))",
 )
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
@@ -108,7 +118,7 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, keep: Sequen
     suspicious = F.filter(
         _spans(text, CANDIDATE, 3, "entropy"),
         lambda s: (~s["value"].rlike(harmless))
-        & (window_entropy(s["value"]) >= F.when(s["value"].rlike("^[0-9a-fA-F-]+$"), HEX_BITS).otherwise(MIXED_BITS)),
+        & (window_entropy(s["value"]) >= F.coalesce(*[F.when(s["value"].rlike(made_of), bits) for made_of, bits in RANDOM_BITS])),
     )
     known = [
         _spans(text, ASSIGN, 0, "assign", value_group=2, min_length=MIN_ASSIGNED),
