@@ -1,7 +1,7 @@
 """Scoring texts with a Katz back-off model of word pairs.
 
-A pair seen at least twice has its Good-Turing discounted share of its first
-word's count; every other pair falls back to the second word's own probability
+Every pair seen has its Good-Turing discounted share of its first word's
+count; an unseen pair falls back to the second word's own probability
 times a weight that makes the probabilities after each word sum to one exactly.
 So the log probability of a text is a sum of values that belong to single
 words and pairs, and texts meet the model's tables by these keys.
@@ -29,8 +29,6 @@ BLOCK_BYTES = 3 << 20
 START, END = 0, 1
 # Counts up to this are discounted.
 GOOD_TURING_MAX = 5
-# Pairs counted less often fall back like unseen ones.
-PAIR_MIN = 2
 
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -111,11 +109,7 @@ def _summed(keys: list[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def count_ngrams(texts: DataFrame, buckets: int) -> DataFrame:
-    """Counts of words (``prior`` NULL) and of pairs: ``pair, prior, word, n``.
-
-    ``START`` is counted as a word once per text. Pairs below ``PAIR_MIN`` come
-    as totals only: ``word`` is NULL, ``pair`` the count and ``n`` how many have it.
-    """
+    """Counts of words (``prior`` NULL) and of pairs: ``pair, prior, word, n``. ``START`` is counted as a word once per text."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, data in text_blocks(batches):
@@ -139,11 +133,7 @@ def count_ngrams(texts: DataFrame, buckets: int) -> DataFrame:
             return pd.DataFrame({"pair": pd.NA, "prior": pd.NA, "word": prior[first], "n": n}).astype("Int64")
         first, n = _summed([prior, rest[0]], rest[1])
         prior, word = prior[first], rest[0][first]
-        kept = n >= PAIR_MIN
-        pair = _pair_keys(prior[kept], word[kept])
-        rare, times = np.unique(n[~kept], return_counts=True)
-        out = pd.DataFrame({"pair": pair, "prior": prior[kept], "word": word[kept], "n": n[kept]}).astype("Int64")
-        return pd.concat([out, pd.DataFrame({"pair": rare, "prior": 0, "word": pd.NA, "n": times}).astype("Int64")])
+        return pd.DataFrame({"pair": _pair_keys(prior, word), "prior": prior, "word": word, "n": n})
 
     sent = texts.select("text").mapInPandas(count, "bucket long, kind int, size long, data binary")
     return sent.groupBy("bucket", "kind").applyInPandas(total, "pair long, prior long, word long, n long")
@@ -182,7 +172,7 @@ def train_katz(texts: DataFrame, buckets: int) -> tuple[DataFrame, dict[str, flo
     counted = count_ngrams(texts, buckets).withColumn("kind", F.col("prior").isNotNull().cast("int"))
     counts = stored(counted, "katz-counts", partition_by="kind")
     words = counts.where("kind = 0").select("word", "n")
-    pairs = counts.where("kind = 1 AND word IS NOT NULL").select("pair", "prior", "word", "n")
+    pairs = counts.where("kind = 1").select("pair", "prior", "word", "n")
 
     top = GOOD_TURING_MAX + 1
     each = words.where(F.col("word") != START).groupBy(F.least("n", F.lit(top + 1)).alias("r"))
@@ -194,9 +184,8 @@ def train_katz(texts: DataFrame, buckets: int) -> tuple[DataFrame, dict[str, flo
     unseen, scale = (unseen, tokens) if unseen else (1, tokens + 1)  # without rare words, unseen ones weigh one token
     unknown = math.log10(unseen / scale)
 
-    rare = counts.where("kind = 1 AND word IS NULL").groupBy(F.col("pair").alias("r")).agg(F.sum("n").alias("times"))
-    common = pairs.where(F.col("n") <= top).groupBy(F.col("n").alias("r")).agg(F.count(F.lit(1)).alias("times"))
-    pair_discounts = good_turing({r["r"]: r["times"] for r in rare.union(common).collect()})
+    pair_times = pairs.where(F.col("n") <= top).groupBy("n").agg(F.count(F.lit(1)).alias("times"))
+    pair_discounts = good_turing({r["n"]: r["times"] for r in pair_times.collect()})
 
     likely = words.select("word", "n", (_discounted(F.col("n"), discounts) / F.lit(float(scale))).alias("p"))
     joined = (

@@ -31,8 +31,7 @@ class Katz:
         self.unseen = sum(n * (1 - self.word_discount.get(n, 1)) for n in self.words.values())
         self.after = defaultdict(dict)
         for (v, w), n in self.pairs.items():
-            if n >= 2:
-                self.after[v][w] = n * self.pair_discount.get(n, 1)
+            self.after[v][w] = n * self.pair_discount.get(n, 1)
 
     def word(self, w):
         scale = self.total if self.unseen else self.total + 1
@@ -74,6 +73,13 @@ def test_documents_table(spark, small_dir):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_pair_seen_once_counts(spark):
+    training = spark.createDataFrame([(1, "red fox"), (2, "blue fox"), (3, "red hen"), (4, "blue owl")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "red hen"), (2, "blue hen")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(asked, training).collect()}
+    assert score[1] > score[2] + 0.1
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = score_texts(odd_docs, odd_docs.where("doc_id < 6")).collect()
     model = Katz([r.text for r in odd_docs.where("doc_id < 6").collect()])
