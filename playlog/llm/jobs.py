@@ -7,10 +7,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm import byte_pair, exact_dedup, jaccard_join, katz, language_id, packing, secrets, suffix_dedup, topk_search, url_filter
-from playlog.sources.tables import read_table
+from playlog.llm import (
+    byte_pair,
+    exact_dedup,
+    jaccard_join,
+    katz,
+    language_id,
+    lexical_search,
+    packing,
+    secrets,
+    sharding,
+    suffix_dedup,
+    topk_search,
+    url_filter,
+    vector_codes,
+)
+from playlog.sources.tables import read_table, work_dir
 
 CAPACITY = 2048
+SHARDS = 16
 URL_RULES = {
     "net/": "block",
     "example.net/en/": "allow",
@@ -83,14 +98,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best matches by inner product for every fiftieth embedding, over 8-bit fixed-point components."""
+def fixed_point_vectors(embeddings: DataFrame, scale: int, *keep: str) -> DataFrame:
+    """``id``, ``vector`` of components times ``scale``, rounded down, and the columns ``keep``; incomplete vectors go."""
     real = F.col("embedding").isNotNull() & F.forall(
         "embedding", lambda x: F.coalesce((~F.isnan(x)) & (F.abs(x) != float("inf")), F.lit(False))
     )
-    vectors = read_table(spark, data_dir, "embeddings").where(real).select(
-        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector")
-    )
+    whole = F.transform("embedding", lambda x: F.floor(scale * x.cast("double")))
+    return embeddings.where(real).select(F.col("vec_id").alias("id"), whole.alias("vector"), *keep)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches by inner product for every fiftieth embedding, over 8-bit fixed-point components."""
+    vectors = fixed_point_vectors(read_table(spark, data_dir, "embeddings"), 256)
     found = topk_search.top_k_inner_product(vectors, vectors.where("id % 50 = 0"), 5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
@@ -111,3 +130,37 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share at least four fifths of their five-word shingles, and each one's links."""
     return jaccard_join.similar_classes(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical_search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 10)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete embedding as eight codebook entries, with its error and that of all embeddings of its label."""
+    vectors = fixed_point_vectors(read_table(spark, data_dir, "embeddings"), 4096, "label")
+    codes, codebooks = vector_codes.compress_vectors(vectors, parts=8, entries=16, rounds=6, keep=["label"])
+    labels = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        F.col("id").alias("vec_id"),
+        F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(",".join(map(str, codebooks.ravel().tolist()))), 256).alias("codebooks_sha256"),
+    )
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, of 16 with near equal bytes, and its place there."""
+    placed = sharding.shard_documents(read_table(spark, data_dir, "documents"), SHARDS, work_dir(spark, "slot-map"))
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        F.col("slot").alias("virtual_slot"),
+    )
