@@ -5,6 +5,9 @@ Every report is one aggregation: Spark pre-aggregates inside each task
 share of all plays sends one row per task across the network. Rankings keep
 sort and limit adjacent so Spark plans a top-k (``TakeOrderedAndProject``)
 instead of a full sort. Ties are broken by the grouping key, ascending.
+
+The rows may also be sums over plays, as ``operators.summaries`` makes them: a
+column ``plays`` then says how many plays a row stands for.
 """
 
 from __future__ import annotations
@@ -25,17 +28,20 @@ def song_label() -> Column:
     return F.concat("artist_name", F.lit(" - "), "track_name").alias("song")
 
 
-def _plays() -> Column:
-    return F.count(F.lit(1))
+def _plays(p: DataFrame, column: str | None = None) -> Column:
+    """Aggregate: the number of plays; of those with ``column`` present, when rows are single plays."""
+    if "plays" in p.columns:
+        return F.coalesce(F.sum("plays"), F.lit(0)).cast("bigint")
+    return F.count(column or F.lit(1))
 
 
 def total_plays(p: DataFrame) -> DataFrame:
-    return p.agg(_plays().alias("tracks_played"))
+    return p.agg(_plays(p).alias("tracks_played"))
 
 
 def distinct_songs(p: DataFrame) -> DataFrame:
     """Number of distinct (artist, track) pairs, counted as groups."""
-    return p.select(*SONG).distinct().agg(_plays().alias("songs_played"))
+    return p.select(*SONG).distinct().agg(F.count(F.lit(1)).alias("songs_played"))
 
 
 def distinct_artists(p: DataFrame) -> DataFrame:
@@ -44,7 +50,7 @@ def distinct_artists(p: DataFrame) -> DataFrame:
 
 def top_artists_by_plays(p: DataFrame, k: int = 10) -> DataFrame:
     return (
-        p.groupBy("artist_name").agg(_plays().alias("cnt"))
+        p.groupBy("artist_name").agg(_plays(p).alias("cnt"))
         .orderBy(F.desc("cnt"), "artist_name").limit(k)
     )
 
@@ -60,7 +66,7 @@ def top_artists_by_songs(p: DataFrame, k: int = 10) -> DataFrame:
 
 def top_songs_by_plays(p: DataFrame, k: int = 10) -> DataFrame:
     return (
-        p.groupBy(*SONG).agg(_plays().alias("times_played"))
+        p.groupBy(*SONG).agg(_plays(p).alias("times_played"))
         .orderBy(F.desc("times_played"), *SONG).limit(k)
         .select(song_label(), "times_played")
     )
@@ -87,10 +93,10 @@ def unique_song_counts(p: DataFrame) -> DataFrame:
 
     Both come from one song-level aggregation, so the plays are read once.
     """
-    songs = p.groupBy(*SONG).agg(_plays().alias("n"))
+    songs = p.groupBy(*SONG).agg(_plays(p).alias("n"))
     both = songs.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("Total Records"),
-        _plays().alias("Unique Songs"),
+        F.count(F.lit(1)).alias("Unique Songs"),
     )
     return both.unpivot([], ["Total Records", "Unique Songs"], "description", "value")
 
@@ -100,7 +106,7 @@ def total_hours(p: DataFrame) -> DataFrame:
 
 
 def plays_by_year(p: DataFrame) -> DataFrame:
-    return p.groupBy("year").agg(_plays().alias("songs_count")).orderBy(F.asc_nulls_first("year"))
+    return p.groupBy("year").agg(_plays(p).alias("songs_count")).orderBy(F.asc_nulls_first("year"))
 
 
 def hours_by_year(p: DataFrame) -> DataFrame:
@@ -110,7 +116,7 @@ def hours_by_year(p: DataFrame) -> DataFrame:
 def peak_day_by_plays(p: DataFrame, k: int = 1) -> DataFrame:
     """Dates by plays with a track name; the label is built after ranking on the real date."""
     return (
-        p.groupBy("date").agg(F.count("track_name").alias("tracks_played"))
+        p.groupBy("date").agg(_plays(p, "track_name").alias("tracks_played"))
         .orderBy(F.desc("tracks_played"), F.asc_nulls_last("date")).limit(k)
         .select(day_label("date").alias("date"), "tracks_played")
     )
@@ -149,7 +155,7 @@ def _by_bucket(p: DataFrame, order_key: str, label: str, measure: Column, name:
 
 
 def plays_by_weekday(p: DataFrame) -> DataFrame:
-    return _by_bucket(p, "day_num", "day", _plays(), "tracksplayed")
+    return _by_bucket(p, "day_num", "day", _plays(p), "tracksplayed")
 
 
 def hours_by_weekday(p: DataFrame) -> DataFrame:
@@ -157,7 +163,7 @@ def hours_by_weekday(p: DataFrame) -> DataFrame:
 
 
 def plays_by_month(p: DataFrame) -> DataFrame:
-    return _by_bucket(p, "month_num", "month", _plays(), "tracksplayed")
+    return _by_bucket(p, "month_num", "month", _plays(p), "tracksplayed")
 
 
 def hours_by_month(p: DataFrame) -> DataFrame:
@@ -166,7 +172,7 @@ def hours_by_month(p: DataFrame) -> DataFrame:
 
 def plays_by_platform(p: DataFrame) -> DataFrame:
     return (
-        p.groupBy("platform").agg(_plays().alias("tracks_played"))
+        p.groupBy("platform").agg(_plays(p).alias("tracks_played"))
         .orderBy(F.desc("tracks_played"), F.asc_nulls_first("platform"))
     )
 
@@ -195,7 +201,7 @@ def hours_by_year_month(p: DataFrame) -> DataFrame:
     return (
         p.where(F.col("date").isNotNull())
         .groupBy("year", "month_num")
-        .agg(_plays().alias("plays"), played_hours(1).alias("hours"), F.any_value("date").alias("_date"))
+        .agg(_plays(p).alias("plays"), played_hours(1).alias("hours"), F.any_value("date").alias("_date"))
         .orderBy("year", "month_num")
         .select("year", "month_num", F.date_format("_date", "MMMM").alias("month"), "plays", "hours")
     )
@@ -203,13 +209,13 @@ def hours_by_year_month(p: DataFrame) -> DataFrame:
 
 def platform_hours_by_year(p: DataFrame) -> DataFrame:
     return (
-        p.groupBy("year", "platform").agg(_plays().alias("plays"), played_hours(1).alias("hours"))
+        p.groupBy("year", "platform").agg(_plays(p).alias("plays"), played_hours(1).alias("hours"))
         .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("platform"))
     )
 
 
 def skip_share_by_artist(p: DataFrame) -> DataFrame:
     return p.groupBy("artist_name").agg(
-        _plays().alias("plays"),
+        _plays(p).alias("plays"),
         F.count_if(F.col("skipped")).alias("skipped_plays"),
     ).withColumn("skip_share", F.col("skipped_plays").cast("double") / F.col("plays"))

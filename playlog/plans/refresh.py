@@ -1,4 +1,4 @@
-"""Refreshing all reports: clean once, save the plays table, answer every question from it."""
+"""All reports at once: from a freshly saved plays table, or from stored sums that new loads add to."""
 
 from __future__ import annotations
 
@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators import reports as r
-from playlog.plans.common import plays
-from playlog.sources.tables import load_table, save_table, work_dir
+from playlog.operators.cleaning import curate
+from playlog.operators.summaries import CALENDAR_SCHEMA, SONGS_SCHEMA, calendar_totals, song_totals
+from playlog.plans.common import history, plays
+from playlog.plans.ingest import load_new_files
+from playlog.schema import EXPORT_FILES, LANDED_EXPORTS
+from playlog.sources import loads
+from playlog.sources.tables import load_table, read_table, save_table, work_dir
 
-REPORTS = [
+# Reports on songs, artists and totals, then those on calendar and platforms.
+SONG_REPORTS = [
     r.total_plays,
     r.distinct_songs,
     r.distinct_artists,
@@ -23,6 +29,8 @@ REPORTS = [
     r.top_songs_by_time,
     r.unique_song_counts,
     r.total_hours,
+]
+CALENDAR_REPORTS = [
     r.plays_by_year,
     r.hours_by_year,
     r.peak_day_by_plays,
@@ -37,6 +45,10 @@ REPORTS = [
     r.minutes_by_weekday_hour,
     r.minutes_by_hour,
 ]
+REPORTS = SONG_REPORTS + CALENDAR_REPORTS
+
+# The load that holds the sums over the history from before the first update.
+HISTORY_LOAD = "history"
 
 
 def measures(report: DataFrame, name: str) -> DataFrame:
@@ -60,3 +72,33 @@ def refresh_all_reports(spark: SparkSession, data_dir: str, table: str = "plays"
     path = posixpath.join(work_dir(spark, "tables"), table)
     save_table(plays(spark, data_dir), table, path=path, partition_by="year")
     return reports_from_table(spark, table)
+
+
+def report_sums(raw: DataFrame) -> dict[str, DataFrame]:
+    """What a load stores for the reports: sums over its cleaned plays."""
+    cleaned = curate(raw)
+    return {"songs": song_totals(cleaned), "calendar": calendar_totals(cleaned)}
+
+
+def reports_from_sums(spark: SparkSession, store: str) -> DataFrame:
+    """All reports over the sums of every committed load, as one table of measures."""
+    songs = loads.committed_results(spark, store, "songs", SONGS_SCHEMA)
+    calendar = loads.committed_results(spark, store, "calendar", CALENDAR_SCHEMA)
+    found = [measures(report(songs), report.__name__) for report in SONG_REPORTS]
+    return reduce(DataFrame.union, found + [measures(report(calendar), report.__name__) for report in CALENDAR_REPORTS])
+
+
+def update_reports_from_new_loads(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """All reports after loading the landed files that are new, from stored sums.
+
+    The first run on a ``store`` sums up the history once. Each run then adds
+    the new files' records, their ledger entries and their sums in one commit,
+    and reads nothing of the old history. A run that is stopped leaves nothing
+    behind that counts, and one without new files gives the same rows.
+    """
+    store = store or work_dir(spark, "reports")
+    if loads.committed_loads(spark, store).where(F.col("load_id") == HISTORY_LOAD).isEmpty():
+        loads.write_results(spark, report_sums(history(spark, data_dir)), store, HISTORY_LOAD)
+    landed, ledger = read_table(spark, data_dir, LANDED_EXPORTS), read_table(spark, data_dir, EXPORT_FILES)
+    load_new_files(spark, landed, ledger, store, results=report_sums)
+    return reports_from_sums(spark, store)

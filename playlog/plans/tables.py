@@ -25,10 +25,15 @@ def save_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, save_plays_twice(spark, data_dir))
 
 
-def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row and column of the saved plays table, as the reports would read it."""
-    name = save_plays_twice(spark, data_dir)
-    return load_table(spark, name)
+def scan_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every row and column of the saved plays ``table``, as the reports would read it.
+
+    Without a name, the plays of ``data_dir`` are saved once, as ``scanned_plays``, and read from there.
+    """
+    if table is None:
+        table = "scanned_plays"
+        save_table(plays(spark, data_dir), table, path=posixpath.join(work_dir(spark, "tables"), table))
+    return load_table(spark, table)
 
 
 def save_plays_by_year(spark: SparkSession, data_dir: str, table: str = "plays_by_year") -> DataFrame:

@@ -1,17 +1,19 @@
 """A raw history kept as loads, each committed by one marker file.
 
 A load writes its records to ``<store>/history/load_id=<id>``, its ledger rows
-to ``<store>/ledger/load_id=<id>`` and last a single file to
-``<store>/commits/load_id=<id>``. Readers of history and ledger see only loads
-with that file, so it is the commit: a run stopped before it leaves nothing
-visible, and the next run finds the same files still new and loads them again
-under a fresh id. Files in the committed ledger are never loaded twice.
+to ``<store>/ledger/load_id=<id>``, results derived from it to
+``<store>/results/<name>/load_id=<id>`` and last a single file to
+``<store>/commits/load_id=<id>``. Readers see only loads with that file, so it
+is the commit: a run stopped before it leaves nothing visible, and the next
+run finds the same files still new and loads them again under a fresh id.
+Files in the committed ledger are never loaded twice.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,17 +68,34 @@ def new_load_id() -> str:
     return uuid.uuid4().hex
 
 
-def write_load(records: DataFrame, ledger_rows: DataFrame, store: str, load_id: str) -> None:
-    """Write a load's records and ledger rows, then commit both by one file."""
-    part = f"load_id={load_id}"
-    records.select(*HISTORY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-        posixpath.join(store, "history", part)
-    )
+def write_load(
+    records: DataFrame, ledger_rows: DataFrame, store: str, load_id: str, results: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Write a load's records, ledger rows and any further ``results`` by name, then commit all by one file."""
+    records.select(*HISTORY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(load_folder(store, "history", load_id))
     ledger_rows.select(*[f.name for f in LEDGER_SCHEMA.fields if f.name != "load_id"]).write.mode(
         "overwrite"
-    ).parquet(posixpath.join(store, "ledger", part))
-    marker = records.sparkSession.range(1).select(_utc_now().alias("committed_at"))
-    marker.coalesce(1).write.mode("overwrite").parquet(posixpath.join(store, "commits", part))
+    ).parquet(load_folder(store, "ledger", load_id))
+    write_results(records.sparkSession, results or {}, store, load_id)
+
+
+def write_results(spark: SparkSession, results: Mapping[str, DataFrame], store: str, load_id: str) -> None:
+    """Write the ``results`` of a load and commit it."""
+    for name, rows in results.items():
+        rows.write.mode("overwrite").parquet(load_folder(store, f"results/{name}", load_id))
+    marker = spark.range(1).select(_utc_now().alias("committed_at"))
+    marker.coalesce(1).write.mode("overwrite").parquet(load_folder(store, "commits", load_id))
+
+
+def load_folder(store: str, part: str, load_id: str) -> str:
+    """Where a load keeps its ``history``, its ``ledger`` or a result."""
+    return posixpath.join(store, part, f"load_id={load_id}")
+
+
+def committed_results(spark: SparkSession, store: str, name: str, schema: StructType) -> DataFrame:
+    """The rows of one result over all committed loads."""
+    rows = _read_or_empty(spark, posixpath.join(store, "results", name), StructType([*schema.fields, StructField("load_id", StringType())]))
+    return rows.join(committed_loads(spark, store), "load_id", "left_semi").select(*schema.fieldNames())
 
 
 def _utc_now() -> Column:

@@ -1,11 +1,16 @@
-"""All reports from one saved plays table."""
+"""All reports from one saved plays table, and from stored sums that new loads add to."""
 
 from __future__ import annotations
 
+import os
+
 from playlog.operators import reports
-from playlog.plans.common import plays
-from playlog.plans.refresh import REPORTS, refresh_all_reports
-from playlog.sources.tables import load_table
+from playlog.operators.cleaning import curate
+from playlog.plans.common import history, plays
+from playlog.plans.refresh import REPORTS, refresh_all_reports, report_sums, update_reports_from_new_loads
+from playlog.schema import EXPORT_FILES, HISTORY_COLUMNS, LANDED_EXPORTS, LISTEN_EVENTS
+from playlog.sources import loads
+from playlog.sources.tables import load_table, read_table
 from tests.helpers import norm, rows, same_bag
 
 
@@ -41,3 +46,54 @@ def test_each_year_has_few_files(spark, small_dir):
     refresh_all_reports(spark, small_dir, "refreshed_files")
     saved = load_table(spark, "refreshed_files")
     assert len(saved.inputFiles()) == saved.select("year").distinct().count()
+
+
+def _landed_in_parts(spark, data_dir, scratch, name):
+    """A data folder whose landing folder holds half of the files, and a function that lands the rest."""
+    folder = os.path.join(scratch, name)
+    for table in (LISTEN_EVENTS, EXPORT_FILES):
+        read_table(spark, data_dir, table).write.parquet(f"{folder}/{table}.parquet")
+    landed = read_table(spark, data_dir, LANDED_EXPORTS)
+    landed.where("file_id % 2 = 0").write.parquet(f"{folder}/{LANDED_EXPORTS}.parquet")
+    return folder, lambda: landed.where("file_id % 2 = 1").write.mode("append").parquet(f"{folder}/{LANDED_EXPORTS}.parquet")
+
+
+def _all_reports_anew(spark, folder, store):
+    everything = history(spark, folder).select(*HISTORY_COLUMNS).unionByName(loads.committed_history(spark, store))
+    cleaned = curate(everything).cache()
+    found = [m for report in REPORTS for m in _as_measures(report.__name__, report(cleaned))]
+    cleaned.unpersist()
+    return found
+
+
+def test_update_gives_the_reports_of_all_records(spark, small_dir, scratch):
+    folder, land_rest = _landed_in_parts(spark, small_dir, scratch, "update_parts")
+    store = os.path.join(scratch, "update_store")
+    first = rows(update_reports_from_new_loads(spark, folder, store))
+    assert same_bag(first, _all_reports_anew(spark, folder, store))
+    land_rest()
+    second = rows(update_reports_from_new_loads(spark, folder, store))
+    assert same_bag(second, _all_reports_anew(spark, folder, store)) and not same_bag(first, second)
+    assert same_bag(second, rows(update_reports_from_new_loads(spark, folder, store)))
+    # Loaded in one go, the same files give the same reports.
+    assert same_bag(second, rows(update_reports_from_new_loads(spark, small_dir)))
+
+
+def test_update_reads_no_old_history(spark, small_dir, scratch):
+    store = os.path.join(scratch, "update_reads")
+    update_reports_from_new_loads(spark, small_dir, store)
+    folder = os.path.join(scratch, "without_history")
+    for table in (EXPORT_FILES, LANDED_EXPORTS):
+        read_table(spark, small_dir, table).write.parquet(f"{folder}/{table}.parquet")
+    found = update_reports_from_new_loads(spark, folder, store)
+    assert all("/results/" in f or "/commits/" in f for f in found.inputFiles())
+
+
+def test_stopped_update_counts_no_sums(spark, small_dir, scratch):
+    whole = rows(update_reports_from_new_loads(spark, small_dir))
+    store = os.path.join(scratch, "update_stopped")
+    # Sums written by runs that stopped before their commit.
+    for load_id in ("history", "stopped"):
+        for name, sums in report_sums(history(spark, small_dir)).items():
+            sums.write.parquet(loads.load_folder(store, f"results/{name}", load_id))
+    assert same_bag(whole, rows(update_reports_from_new_loads(spark, small_dir, store)))
