@@ -1,4 +1,4 @@
-"""Analyses beyond the headline reports: sessions, transitions, estimates, local time, repeats."""
+"""Analyses beyond the headline reports: sessions, transitions, estimates, local time, repeats, names, loyalty."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.zones import region_zone_names, zone_table
-from playlog.operators import graph, history, identities, local_time, sequences, sketches
-from playlog.operators.cleaning import curate
+from playlog.operators import graph, history, identities, local_time, loyalty, misspellings, overlaps, sequences, sketches
+from playlog.operators.cleaning import curate, drop_incomplete, rename_columns
 from playlog.plans.common import PLAYS_SQL, SQL_WALL, history as raw_history, plays, plays_with_account, sql_minutes
-from playlog.schema import EXPORT_FILES, IDENTITY_COLUMNS, LISTENERS
+from playlog.schema import EXPORT_FILES, IDENTITY_COLUMNS, LISTENERS, RENAMED_EVENTS
 from playlog.sources.tables import read_table, save_table, work_dir
 
 
@@ -46,6 +46,55 @@ FROM y GROUP BY account_id
 """
 
 
+def simultaneous_platform_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each account played on two or more devices at once, a sign that it is shared."""
+    raw = raw_history(spark, data_dir).withColumn("device", F.col("platform"))
+    return overlaps.simultaneous_use(curate(raw, extra=["account_id", "device"]))
+
+
+SIMULTANEOUS_PLATFORM_USE_SQL = f"""
+WITH x AS (
+  SELECT DISTINCT account_id, platform, epoch_ms(w) - ms_played AS s, epoch_ms(w) AS e
+  FROM (SELECT account_id, platform, ms_played, {SQL_WALL} AS w FROM listen_events
+        WHERE master_metadata_album_album_name IS NOT NULL AND master_metadata_album_artist_name IS NOT NULL
+          AND master_metadata_track_name IS NOT NULL)
+  WHERE w IS NOT NULL AND platform IS NOT NULL AND ms_played > 0),
+borders AS (SELECT account_id, s AS t FROM x UNION SELECT account_id, e FROM x),
+parts AS (SELECT account_id, t, lead(t) OVER (PARTITION BY account_id ORDER BY t) AS next FROM borders),
+busy AS (SELECT p.account_id, p.t, p.next, array_agg(DISTINCT x.platform) AS used
+         FROM parts p JOIN x ON x.account_id = p.account_id AND x.s <= p.t AND x.e >= p.next
+         GROUP BY ALL HAVING count(DISTINCT x.platform) > 1),
+marked AS (SELECT *, CASE WHEN lag(next) OVER w = t THEN 0 ELSE 1 END AS opens
+           FROM busy WINDOW w AS (PARTITION BY account_id ORDER BY t)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY account_id ORDER BY t) AS stretch FROM marked)
+SELECT account_id, make_timestamp(min(t) * 1000) AS overlap_start, make_timestamp(max(next) * 1000) AS overlap_end,
+       list_sort(list_distinct(flatten(array_agg(used)))) AS platforms
+FROM numbered GROUP BY account_id, stretch
+"""
+
+
+def artist_loyalty_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated share of listeners who stay with an artist longer than each number of days."""
+    return loyalty.loyalty_curve(plays_with_account(spark, data_dir), silent_days=90)
+
+
+ARTIST_LOYALTY_CURVE_SQL = PLAYS_SQL + """
+, pairs AS (SELECT min(date) AS f, max(date) AS l FROM plays WHERE date IS NOT NULL GROUP BY account_id, artist_name),
+lengths AS (SELECT l - f AS days, count(*) AS n, count(*) FILTER (WHERE (SELECT max(l) FROM pairs) - l > 90) AS ended
+            FROM pairs GROUP BY 1),
+at_risk AS (SELECT *, sum(n) OVER (ORDER BY days DESC) AS followed FROM lengths)
+SELECT CAST(days AS INTEGER) AS days, CAST(followed AS BIGINT) AS followed, ended,
+       product(1 - ended / followed) OVER (ORDER BY days) AS staying
+FROM at_risk WHERE ended > 0
+"""
+
+
+def misspelt_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist names that are probably misspellings of a far more played name, from the plays of renamed songs."""
+    complete = drop_incomplete(rename_columns(read_table(spark, data_dir, RENAMED_EVENTS)))
+    return misspellings.misspelt_names(misspellings.canonical_name_plays(complete))
+
+
 def resolve_song_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist and track name with its plays and the most played name of the same song."""
     return identities.song_identities(curate(raw_history(spark, data_dir), extra=["track_uri"]))

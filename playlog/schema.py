@@ -72,3 +72,4 @@ LISTEN_EVENTS = "listen_events"
 EXPORT_FILES = "export_files"
 LANDED_EXPORTS = "landed_exports"
 LISTENERS = "listeners"
+RENAMED_EVENTS = "renamed_events"
