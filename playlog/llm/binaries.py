@@ -8,7 +8,7 @@ import zstandard
 
 def packed(*arrays: np.ndarray) -> bytes:
     """Arrays as one compressed binary, bytes of equal weight together."""
-    planes = [np.ascontiguousarray(a).view(np.uint8).reshape(len(a), -1).T.tobytes() for a in arrays]
+    planes = [np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.dtype.itemsize).T.tobytes() for a in arrays]
     return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
 
 

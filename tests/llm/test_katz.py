@@ -6,9 +6,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from playlog.llm import jobs
 from playlog.llm.katz import good_turing, score_texts
+from playlog.llm.storage import text_buckets
 from playlog.sources.tables import read_table
 
 
@@ -89,3 +91,19 @@ def test_odd_rows(odd_docs, no_docs):
     assert [x for g in got for x in g[4:]] == pytest.approx([x for w in want for x in w[4:]], rel=1e-5)
     assert score_texts(no_docs, odd_docs).count() == 0
     assert score_texts(odd_docs, no_docs).where("n_known > 0").count() == 0
+
+
+def test_rare_and_common_words_alike(spark, small_dir, monkeypatch):
+    """On a small table every word counts as common; here most words and pairs take the way of rare ones."""
+    docs = read_table(spark, small_dir, "documents")
+    expected = sorted(score_texts(docs, docs.where("doc_id % 2 = 0")).collect())
+    monkeypatch.setattr("playlog.llm.katz.COMMON", 50)
+    for got, want in zip(sorted(score_texts(docs, docs.where("doc_id % 2 = 0")).collect()), expected, strict=True):
+        assert got[:4] == want[:4]
+        assert got[4:] == pytest.approx(want[4:], rel=1e-5)
+
+
+def test_more_text_makes_more_buckets(spark):
+    texts = spark.range(100).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    few, many = (text_buckets(texts.limit(1), texts.limit(n), bucket_bytes=20_000) for n in (2, 100))
+    assert few == int(spark.conf.get("spark.sql.shuffle.partitions")) and many == 50
