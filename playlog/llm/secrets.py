@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,38 +40,63 @@ ALLOWED = (
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 # Candidate characters have codes 43 to 122.
 FIRST_CODE, N_CODES = 43, 80
+NOTHING = -1
+# Matches that are placed together.
+BLOCK = 256
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """Numbers of the blocks of at most ``BLOCK`` neighbouring ``items``, which must not be empty."""
+    return F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int"))
+
+
+def _block(items: Column, k: Column) -> Column:
+    return F.slice(items, k * BLOCK + 1, F.lit(BLOCK))
+
+
+def _running(items: Column, first: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """``first``, then the value after each block of ``items``; it grows by ``add(value, item)``."""
+    return F.aggregate(
+        _blocks(items), F.array(first), lambda out, k: F.concat(out, F.array(F.aggregate(_block(items, k), F.element_at(out, -1), add)))
+    )
 
 
 def _spans(text: Column, pattern: str, rank: int, kind: str, value_group: int = 0, min_length: int = 0) -> Column:
-    """Matches of ``pattern`` as spans with their ``value``: the texts between matches give the positions."""
+    """Matches of ``pattern`` as spans with their ``value``: the texts between matches give the positions.
+
+    Lengths are added up over blocks of matches first, then inside each block, so that work stays in proportion to the matches.
+    """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits))
-    found = F.aggregate(
+    parts = F.transform(
         F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), values.alias("value")),
-        F.struct(F.lit(0).alias("pos"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out")),
-        lambda s, m: F.struct(
-            (s.pos + F.length(m["gap"]) + F.length(m["hit"])).alias("pos"),
-            F.concat(
-                s.out,
-                F.array(
-                    F.struct(
-                        (s.pos + F.length(m["gap"])).alias("start"),
-                        (s.pos + F.length(m["gap"]) + F.length(m["hit"])).alias("end"),
-                        m["value"].alias("value"),
-                    )
-                ),
-            ).alias("out"),
-        ),
-        lambda s: F.filter(s.out, lambda m: F.length(m["value"]) >= min_length),
+        lambda m: F.struct(F.length(m["gap"]).alias("gap"), F.length(m["hit"]).alias("hit"), m["value"].alias("value")),
     )
-    spans = F.transform(
-        found,
-        lambda m: F.struct(
-            m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value")
+
+    def place(s: Column, m: Column) -> Column:
+        start = s["pos"] + m["gap"]
+        span = F.struct(
+            start.alias("start"), F.lit(rank).alias("rank"), (start + m["hit"]).alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value")
+        )
+        return F.struct((start + m["hit"]).alias("pos"), F.concat(s["out"], F.array(span)).alias("out"))
+
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
+    found = _with(
+        parts,
+        lambda p: F.flatten(
+            F.transform(
+                _running(p, F.lit(0), lambda pos, m: pos + m["gap"] + m["hit"]),
+                lambda pos, k: F.aggregate(_block(p, k), F.struct(pos.alias("pos"), none.alias("out")), place, lambda s: s["out"]),
+            )
         ),
     )
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>"))
+    return F.when(text.rlike(pattern), F.filter(found, lambda m: F.length(m["value"]) >= min_length)).otherwise(none)
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -84,22 +109,23 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     def term(c: Column) -> Column:
         return F.when(c > 1, c * F.log2(c)).otherwise(F.lit(0.0))
 
-    def code(i: Column) -> Column:
-        return F.ascii(F.substring(value, i, F.lit(1))) - FIRST_CODE
-
-    def step(s: Column, i: Column) -> Column:
-        enters, leaves = code(i), F.when(i > window, code(i - window)).otherwise(F.lit(-1))
-        before = F.get(s.counts, enters)
-        gone = F.when(leaves >= 0, F.get(s.counts, leaves) + F.when(leaves == enters, 1).otherwise(0)).otherwise(F.lit(0))
-        total = s.total + term(before + 1) - term(before) + F.when(leaves >= 0, term(gone - 1) - term(gone)).otherwise(F.lit(0.0))
+    def step(s: Column, at: Column) -> Column:
+        enters, leaves = at["enters"], at["leaves"]
+        before = F.get(s["counts"], enters)
+        gone = F.when(leaves >= 0, F.get(s["counts"], leaves) + F.when(leaves == enters, 1).otherwise(0)).otherwise(F.lit(0))
+        total = s["total"] + term(before + 1) - term(before) + F.when(leaves >= 0, term(gone - 1) - term(gone)).otherwise(F.lit(0.0))
         counts = F.transform(
-            s.counts, lambda c, k: c + F.when(k == enters, 1).otherwise(0) - F.when(k == leaves, 1).otherwise(0)
+            s["counts"], lambda c, k: c + F.when(k == enters, 1).otherwise(0) - F.when(k == leaves, 1).otherwise(0)
         )
-        bits = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(F.lit(0.0))
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(s.top, bits).alias("top"))
+        bits = F.when(leaves >= NOTHING, F.log2(F.lit(float(window))) - total / window).otherwise(F.lit(0.0))
+        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(s["top"], bits).alias("top"))
 
     start = F.struct(F.array_repeat(F.lit(0), N_CODES).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("top"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: s.top)
+    # The codes beside themselves, shifted by the window: what enters and what leaves. Until the window is full, nothing counts.
+    codes = F.transform(F.slice(F.split(value, ""), F.lit(1), F.length(value)), lambda c: F.ascii(c) - FIRST_CODE)
+    filling = F.concat(F.array_repeat(F.lit(NOTHING - 1), window - 1), F.array(F.lit(NOTHING)))
+    moves = _with(codes, lambda c: F.arrays_zip(c.alias("enters"), F.slice(F.concat(filling, c), F.lit(1), F.size(c)).alias("leaves")))
+    return F.aggregate(moves, start, step, lambda s: s["top"])
 
 
 def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, keep: Sequence[str] = ()) -> DataFrame:
@@ -135,18 +161,36 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, keep: Sequen
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
-    """``text`` with each of the ``secrets`` replaced by ``mark``; overlapping spans get one mark."""
-    return F.aggregate(
-        secrets,
-        F.struct(F.lit(0).alias("pos"), F.lit("").alias("out")),
-        lambda s, m: F.struct(
-            F.greatest(s.pos, m["end"]).alias("pos"),
-            F.when(
-                (m["start"] >= s.pos), F.concat(s.out, F.substring(text, s.pos + 1, m["start"] - s.pos), F.lit(mark))
-            ).otherwise(s.out).alias("out"),
-        ),
-        lambda s: F.concat(s.out, F.substring(text, s.pos + 1, F.length(text))),
-    )
+    """``text`` with each of the ``secrets``, ordered by start, replaced by ``mark``; overlapping spans get one mark."""
+
+    def section(spans: Column, k: Column, begin: Column, end: Column) -> Column:
+        """The text from ``begin`` to ``end`` without the spans of block ``k``."""
+        return _with(
+            F.substring(text, begin + 1, end - begin),
+            lambda part: F.aggregate(
+                _block(spans, k),
+                F.struct(begin.alias("pos"), F.lit("").alias("out")),
+                lambda s, m: F.struct(
+                    F.greatest(s["pos"], m["end"]).alias("pos"),
+                    F.when(m["start"] >= s["pos"], F.concat(s["out"], F.substring(part, s["pos"] - begin + 1, m["start"] - s["pos"]), F.lit(mark)))
+                    .otherwise(s["out"])
+                    .alias("out"),
+                ),
+                lambda s: s["out"],
+            ),
+        )
+
+    def cut(spans: Column) -> Column:
+        reached = _running(spans, F.lit(0), lambda pos, m: F.greatest(pos, m["end"]))
+        return _with(
+            reached,
+            lambda r: F.concat(
+                F.array_join(F.transform(_blocks(spans), lambda k: section(spans, k, F.get(r, k), F.get(r, k + 1))), ""),
+                F.substring(text, F.element_at(r, -1) + 1, F.length(text)),
+            ),
+        )
+
+    return F.when(F.size(secrets) > 0, _with(secrets, cut)).otherwise(text)
 
 
 def listed(spans: Column) -> Column:
