@@ -69,7 +69,7 @@ STREAM_DAILY_HOURS_SQL = PLAYS_SQL + (
 def stream_dedupe_plays(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """The first copy of every play record, as records arrive; seen identities survive restarts."""
     out, ck = _dirs(spark, "stream-dedupe", base)
-    jobs.append_to_folder(jobs.distinct_records(_raw(spark, data_dir)), out, ck)
+    jobs.keep_distinct_records(_raw(spark, data_dir), out, ck)
     return spark.read.parquet(out).select(*HISTORY_COLUMNS)
 
 

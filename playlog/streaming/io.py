@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from playlog.schema import HISTORY_SCHEMA
 from playlog.sources.tables import hadoop_path
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def history_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
@@ -30,6 +33,20 @@ def file_text_stream(spark: SparkSession, pattern: str, max_files_per_trigger: i
     return reader.load(pattern).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started meanwhile keep their state in RocksDB on the executors' disks, not in their memory.
+
+    For state that grows with the input. A query goes on with the store that its checkpoint began with.
+    """
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+
+
 def run_available(query_builder, checkpoint: str, every: str | None = None):
     """Start a streaming query whose progress and state stay in ``checkpoint``.
 
@@ -95,10 +112,10 @@ def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None)
     return spark.read.parquet(posixpath.join(folder, f"v={versions[-1]}"))
 
 
-def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
+def batch_writer(folder: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch to ``folder/batch=<id>``, idempotently."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(posixpath.join(folder, f"batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(posixpath.join(folder, f"batch={batch_id}"), partitionBy=list(partition_by))
 
     return write

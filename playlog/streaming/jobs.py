@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.calendar import utc_wall_time
@@ -19,7 +19,10 @@ from playlog.operators.cleaning import curate
 from playlog.operators.sequences import listening_sessions
 from playlog.schema import IDENTITY_COLUMNS
 from playlog.sources.landing import plain_path
-from playlog.streaming.io import batch_writer, file_text_stream, latest_snapshot, run_available, upsert_snapshot
+from playlog.streaming.io import batch_writer, file_text_stream, latest_snapshot, run_available, state_on_disk, upsert_snapshot
+
+# Storage partitions of plays kept for sessions.
+ACCOUNT_PARTS = 64
 
 
 def curated(raw: DataFrame) -> DataFrame:
@@ -59,17 +62,37 @@ def keep_sessions_current(plays: DataFrame, out: str, checkpoint: str, every: st
     sessions, so all sessions of the accounts that a batch touches are found
     anew, with the batch operator, which spreads an account over its hours.
     """
-    store, update = batch_writer(posixpath.join(out, "plays")), upsert_snapshot(posixpath.join(out, "sessions"), ["account_id"])
+    store = batch_writer(posixpath.join(out, "plays"), partition_by=["part"])
+    update = upsert_snapshot(posixpath.join(out, "sessions"), ["account_id"])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        store(batch.select("account_id", "ts", "ms_played"), batch_id)
-        kept = batch.sparkSession.read.parquet(posixpath.join(out, "plays")).where(F.col("batch") <= batch_id)
-        touched = kept.where(F.col("batch") == batch_id).select("account_id").distinct()
-        update(listening_sessions(kept.join(touched, "account_id", "left_semi")), batch_id)
+        store(batch.select("account_id", "ts", "ms_played", account_part().alias("part")), batch_id)
+        update(listening_sessions(plays_of_touched_accounts(batch.sparkSession, posixpath.join(out, "plays"), batch_id)), batch_id)
 
     return run_available(plays.writeStream.foreachBatch(refresh), checkpoint, every)
 
 
+def account_part() -> Column:
+    """The storage partition that keeps an account's plays."""
+    return F.pmod(F.xxhash64("account_id"), F.lit(ACCOUNT_PARTS)).cast("int")
+
+
+def plays_of_touched_accounts(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """All kept plays, up to ``batch_id``, of the accounts that batch has plays of; other accounts' partitions are not read."""
+    kept = spark.read.schema("account_id long, ts string, ms_played long, batch long, part int").parquet(folder)
+    own = kept.where(F.col("batch") == batch_id)
+    # At most ACCOUNT_PARTS numbers.
+    parts = [r.part for r in own.select("part").distinct().collect()]
+    earlier = kept.where((F.col("batch") <= batch_id) & F.col("part").isin(parts))
+    return earlier.join(own.select("account_id").distinct(), "account_id", "left_semi")
+
+
+def keep_distinct_records(raw: DataFrame, out: str, checkpoint: str, every: str | None = None):
+    """Append the first copy of each play record to ``out``. All identities seen are state, kept on disk."""
+    with state_on_disk(raw.sparkSession):
+        return append_to_folder(distinct_records(raw), out, checkpoint, every)
+
+
 def append_to_folder(stream: DataFrame, out: str, checkpoint: str, every: str | None = None):
     """Append a stream to a Parquet folder; the sink's log makes each row land exactly once.
 

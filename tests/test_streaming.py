@@ -10,7 +10,7 @@ from playlog.operators import history, reports
 from playlog.operators.cleaning import curate
 from playlog.plans.common import history as raw_history
 from playlog.streaming import jobs
-from playlog.streaming.io import history_stream, latest_snapshot
+from playlog.streaming.io import batch_writer, history_stream, latest_snapshot
 
 
 def _split_history(spark, data_dir, folder, parts=3):
@@ -68,7 +68,9 @@ def test_stream_dedupe_matches_batch_identities(spark, odd_dir, scratch):
     src, out, ck = (os.path.join(base, x) for x in ("src", "out", "ck"))
     for i, part in enumerate(parts):
         _copy(spark, part, os.path.join(src, f"p{i}"))
-        jobs.append_to_folder(jobs.distinct_records(history_stream(spark, os.path.join(src, "*"))), out, ck)
+        jobs.keep_distinct_records(history_stream(spark, os.path.join(src, "*")), out, ck)
+    # RocksDB keeps its state as archives of its own files.
+    assert any(f.endswith(".zip") for _, _, files in os.walk(os.path.join(ck, "state")) for f in files)
     got = spark.read.parquet(out)
     batch = history.dedupe_repeated_plays(raw_history(spark, odd_dir))
     assert got.count() == batch.count()
@@ -185,3 +187,16 @@ def test_snapshot_keeps_two_versions_within_a_run(spark, small_dir, scratch):
     assert len(versions) == 2 and versions[-1] >= 2
     total = latest_snapshot(spark, out).agg(F.sum("cnt")).first()[0]
     assert total == curate(raw_history(spark, small_dir)).count()
+
+
+def test_sessions_read_only_partitions_of_touched_accounts(spark, scratch):
+    folder = os.path.join(scratch, "session_parts")
+    rows = [(a, f"2023-05-01T10:{a % 60:02d}:00Z", 1000) for a in range(200)]
+    for batch_id, part in enumerate((rows, rows[:2])):
+        batch = spark.createDataFrame(part, "account_id long, ts string, ms_played long").withColumn("part", jobs.account_part())
+        batch_writer(folder, partition_by=["part"])(batch, batch_id)
+    found = jobs.plays_of_touched_accounts(spark, folder, 1)
+    assert sorted(r.account_id for r in found.collect()) == [0, 0, 1, 1]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    read = [line for line in plan.splitlines() if "FileScan" in line and "ts#" in line]
+    assert read and all("part#" in line[line.index("PartitionFilters") :] for line in read)
