@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.binaries import packed, unpacked
-from playlog.llm.storage import stored
+from playlog.llm.storage import stored, text_buckets
 
 LENGTH = 50
 # Repeated ranges of up to so many bytes go to all tasks, and no text is moved.
 BROADCAST_BYTES = 64 << 20
 GRAM = 16
 SPREAD = LENGTH - GRAM
-# Bytes of text that a task sorts at once.
+# Bytes of text that a task sorts at once; longer texts are sorted in sections.
 BLOCK_BYTES = 3 << 20
 # A place within a block takes the lower bits of a hash, so that equal hashes are ordered by place.
 PLACE = np.uint64((1 << 28) - 1)
@@ -65,15 +65,16 @@ def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return place[new], start[new], start[np.append(new[1:], len(place)) - 1] if len(new) else start[:0]
 
 
-def sorted_runs(ids: np.ndarray, texts: list[bytes], buckets: int) -> tuple[list[tuple], list[tuple]]:
+def sorted_runs(ids: np.ndarray, offsets: np.ndarray, texts: list[bytes], buckets: int) -> tuple[list[tuple], list[tuple]]:
     """The suffixes of some documents as one front-coded run per bucket, and byte ranges known to repeat already.
 
-    ``ids`` ascend. Of equal surroundings only the document with the smallest
+    ``texts`` are whole documents or sections, which begin at ``offsets`` in theirs. ``ids`` ascend. Of equal surroundings only the document with the smallest
     id sends its suffix: the others' windows repeat in it. So however often a
     passage occurs, a task sends it once.
     """
     lengths = np.array([len(t) for t in texts])
     firsts = np.cumsum(lengths) - lengths
+    origins = firsts - offsets
     data = np.frombuffer(b"".join(texts) + bytes(LENGTH + 16 + SPREAD), np.uint8)
     anchor, low, high = _anchors(data, np.repeat(firsts + lengths, lengths))
     if not len(anchor):
@@ -97,7 +98,7 @@ def sorted_runs(ids: np.ndarray, texts: list[bytes], buckets: int) -> tuple[list
     first = np.repeat(doc[order[group]], np.diff(np.append(group, len(order))))
     repeats = ids[doc[order]] > ids[first]
     gone = np.sort(order[repeats])
-    known = [(int(ids[d]), int(a - firsts[d]), int(b + LENGTH - firsts[d])) for d, a, b in zip(*_joined(doc[gone], low[gone], high[gone]))]
+    known = [(int(ids[d]), int(a - origins[d]), int(b + LENGTH - origins[d])) for d, a, b in zip(*_joined(doc[gone], low[gone], high[gone]))]
 
     order = order[~repeats]
     bucket = bucket[order]
@@ -111,7 +112,7 @@ def sorted_runs(ids: np.ndarray, texts: list[bytes], buckets: int) -> tuple[list
         columns = np.arange(LENGTH)
         sent = text[(columns >= shared[:, None]) & (columns < right[own][:, None])]
         context = prior[np.arange(SPREAD) < left[own][:, None]]
-        places = (anchor[own] - firsts[doc[own]]).astype("<i8")
+        places = (anchor[own] - origins[doc[own]]).astype("<i8")
         parts = packed(places, index.astype("<i4"), left[own].astype("u1"), right[own].astype("u1"), shared)
         runs.append((int(bucket[a]), b - a, len(held), packed(np.diff(held, prepend=0).astype("<i8")), parts, packed(sent), packed(context)))
     return runs, known
@@ -262,13 +263,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Rows without id or text take no part. Rows that share an id should share
     their text, as ranges name the id only.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets, block_bytes = 2 * text_buckets(docs), BLOCK_BYTES
     columns = ["bucket", "n", "held", "ids", "parts", "sent", "context"]
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def sort(block: list[tuple[int, bytes]]) -> pd.DataFrame:
-            block.sort(key=lambda d: d[0])
-            found, known = sorted_runs(np.array([d[0] for d in block], np.int64), [d[1] for d in block], buckets)
+        def sort(block: list[tuple[int, int, bytes]]) -> pd.DataFrame:
+            block.sort(key=lambda d: d[:2])
+            ids, offsets = np.array([d[:2] for d in block], np.int64).T
+            found, known = sorted_runs(ids, offsets, [d[2] for d in block], buckets)
             # Ranges known already travel with the runs, packed, to the bucket of their document.
             extra = pd.DataFrame(known, columns=["doc_id", "start", "end"], dtype=np.int64)
             earlier = [(int(b), 0, len(g), g.to_numpy().tobytes(), b"", b"", b"") for b, g in extra.groupby(extra["doc_id"] % buckets)]
@@ -278,11 +280,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 data = text.encode()
-                if size and size + len(data) > BLOCK_BYTES:
-                    yield sort(block)
-                    block, size = [], 0
-                block.append((doc_id, data))
-                size += len(data)
+                # Sections overlap, so that each window lies in exactly one of them.
+                for at in range(0, len(data) - LENGTH + 1, block_bytes):
+                    section = data[at : at + block_bytes + LENGTH - 1]
+                    if size and size + len(section) > block_bytes:
+                        yield sort(block)
+                        block, size = [], 0
+                    block.append((doc_id, at, section))
+                    size += len(section)
         if block:
             yield sort(block)
 

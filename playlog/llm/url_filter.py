@@ -27,9 +27,9 @@ def digests(keys) -> np.ndarray:
 def rule_list(rules: Mapping[str, str]) -> bytes:
     """``rules`` (``host/path`` to ``allow`` or ``block``) as the content of a file that readers memory-map.
 
-    Parts: the number of rules, their path lengths as a bit set, then arrays in
-    digest order: digests, verdicts and the ends of the full strings; last the
-    strings themselves.
+    Parts: the number of rules, which path lengths and which numbers of host labels
+    they have, then arrays in digest order: digests, the ends of the full strings
+    and verdicts; last the strings themselves.
     """
     names = [r.encode() for r in rules]
     if sum(map(len, names)) + 17 * len(names) > MAX_RULE_BYTES:
@@ -39,8 +39,9 @@ def rule_list(rules: Mapping[str, str]) -> bytes:
     blocks = np.array([v == "block" for v in rules.values()], np.uint8)
     ends = np.cumsum([len(names[i]) for i in order], dtype=np.uint64)
     lengths = np.unique([len(r.partition("/")[2]) + 1 for r in rules]).astype(np.uint64)
-    head = np.array([len(names), len(lengths)], np.uint64)
-    arrays = [a.tobytes() for a in (head, lengths, keys[order], ends, blocks[order])]
+    labels = np.unique([r.partition("/")[0].count(".") + 1 for r in rules]).astype(np.uint64)
+    head = np.array([len(names), len(lengths), len(labels)], np.uint64)
+    arrays = [a.tobytes() for a in (head, lengths, labels, keys[order], ends, blocks[order])]
     return b"".join([*arrays, *(names[i] for i in order)])
 
 
@@ -62,9 +63,10 @@ class Rules:
 
     def __init__(self, path: str):
         data = np.memmap(path, np.uint8, "r")
-        n, m = (int(x) for x in data[:16].view(np.uint64))
-        at = 16 + 8 * m
-        self.path_lengths = [int(x) for x in data[16:at].view(np.uint64)]
+        n, m, k = (int(x) for x in data[:24].view(np.uint64))
+        at = 24 + 8 * (m + k)
+        counts = data[24:at].view(np.uint64).tolist()
+        self.path_lengths, self.host_labels = counts[:m], counts[m:]
         self.keys = data[at : at + 8 * n].view(np.uint64)
         self.ends = data[at + 8 * n : at + 16 * n].view(np.uint64)
         self.blocks = data[at + 16 * n : at + 17 * n]
@@ -85,11 +87,11 @@ class Rules:
         return found
 
 
-def _candidates(host: str, path: str, path_lengths: list[int]) -> list[str]:
-    """Every rule that could fit: the host and its parent domains, with each prefix of the path that rules use."""
+def _candidates(host: str, path: str, rules: Rules) -> list[str]:
+    """Every rule that could fit: the host and its parent domains, as long as rules have them, with each prefix of the path that rules use."""
     labels = host.split(".") if host else []
-    hosts = [".".join(labels[i:]) for i in range(len(labels))]
-    return [h + path[:n] for h in hosts for n in path_lengths if n <= len(path)]
+    hosts = [".".join(labels[-n:]) for n in rules.host_labels if n <= len(labels)]
+    return [h + path[:n] for h in hosts for n in rules.path_lengths if n <= len(path)]
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], default: str = "allow") -> DataFrame:
@@ -105,7 +107,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], default: str = "allow
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Rules(SparkFiles.get(name))
         for batch in batches:
-            tried = [_candidates(h, p, known.path_lengths) for h, p in zip(batch["host"], batch["path"])]
+            tried = [_candidates(h, p, known) for h, p in zip(batch["host"], batch["path"])]
             owner = np.repeat(np.arange(len(batch)), [len(x) for x in tried])
             flat = [x for xs in tried for x in xs]
             places = known.find([x.encode() for x in flat])

@@ -71,3 +71,14 @@ def test_plans_hold_every_piece(kind):
         assert used <= 1.005 * lengths.sum() / 2048 + 1
     if kind == "one length":
         assert used == 4500
+
+
+def test_very_long_text_gets_the_same_tokens(spark):
+    text = "The quick brown fox, 12 dogs and é. " * 15_000
+    assert len(text) > packing.LONG_TEXT
+    pieces = packing.token_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), os.environ["TOKENIZER_DIR"], 2048)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+    rows = sorted(pieces.collect(), key=lambda r: r.piece)
+    assert sum(r.length for r in rows) == len(ids)
+    assert [r.ids_crc32 for r in rows] == [zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in rows]

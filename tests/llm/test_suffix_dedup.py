@@ -58,6 +58,14 @@ def test_documents_table(spark, small_dir):
     assert found(docs) == expected([(r.doc_id, r.text) for r in docs.collect()])
 
 
+def test_sections_and_shuffled_ranges(spark, small_dir, monkeypatch):
+    """Texts longer than a block are sorted in sections, and many repeated ranges meet the texts in a shuffle."""
+    monkeypatch.setattr("playlog.llm.suffix_dedup.BLOCK_BYTES", 700)
+    monkeypatch.setattr("playlog.llm.suffix_dedup.BROADCAST_BYTES", 0)
+    docs = read_table(spark, small_dir, "documents").where("doc_id % 3 = 0")
+    assert found(docs) == expected([(r.doc_id, r.text) for r in docs.collect()])
+
+
 def test_merge_keeps_order_and_prefixes():
     rng = random.Random(2)
     runs = [sorted(bytes(rng.choice(b"ab") for _ in range(8)) for _ in range(rng.randrange(1, 30))) for _ in range(5)]

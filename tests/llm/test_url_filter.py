@@ -21,7 +21,8 @@ def expected(url):
 
 def test_odd_urls(spark):
     urls = [None, "", "no scheme", "http://", "HTTP://A.EXAMPLE.NET/en/x?y", "x://net/", "x://net", "x://a.b.net/en/", "x://notnet/",
-            "x://example.com/de", "x://example.com/de/a#b", "x://fr.org/fr/", "x://user@q.org/fr/é?/://", "x://..net//", "x://É.net/"]
+            "x://example.com/de", "x://example.com/de/a#b", "x://fr.org/fr/", "x://user@q.org/fr/é?/://", "x://..net//", "x://É.net/",
+            "x://" + "a." * 20_000 + "example.net/en/", "x://" + "a." * 20_000 + "fr"]
     pages = spark.createDataFrame([(i, u, "rule") for i, u in enumerate(urls)], "page_id long, url string, rule string")
     got = {r.page_id: tuple(r)[1:] for r in url_filter.judge_urls(pages, jobs.URL_RULES).collect()}
     assert got == {i: expected(u) for i, u in enumerate(urls)}
