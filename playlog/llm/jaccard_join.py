@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions.sizing import broadcast_if_small
 from playlog.llm.katz import END, text_blocks, text_tokens
+from playlog.operators.graph import connected_components
 from playlog.sources.tables import checkpoint_root
 
 SHINGLE = 5
@@ -35,6 +36,8 @@ AGREEMENT = 0.6
 # Dense groups are compared in blocks of about so many sets, and of so many shingles.
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1 << 19
+# A task compares so many blocks with as many others, and each set is sent to one task per so many blocks of its group.
+TASK_BLOCKS = 8
 # Sets whose sizes differ by more than this factor are not similar.
 SIZE_STEP = 1.01 / SIMILARITY
 # So many shingles at a time are counted in a block.
@@ -172,13 +175,29 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
 
 
-def _block_links(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between the two sides of ``rows``, or within the only side: each linked set's number of them and its class."""
+def _in_blocks(rows: pd.DataFrame, block_sets: int, block_shingles: int) -> list[pd.DataFrame]:
+    shingles = rows["shingles"].str.len().cumsum() // 8
+    block = np.maximum(np.arange(len(rows)) // block_sets, shingles // block_shingles)
+    return [b for _, b in rows.groupby(block.to_numpy())]
+
+
+def _task_links(rows: pd.DataFrame, block_sets: int, block_shingles: int) -> pd.DataFrame:
+    """Links between the two sides of ``rows``, or within the only side, block by block."""
+    if rows["within"].iloc[0]:
+        blocks = _in_blocks(rows, block_sets, block_shingles)
+        found = [_block_links(b) for b in blocks] + [_block_links(a, b) for i, a in enumerate(blocks) for b in blocks[:i]]
+    else:
+        left, right = (_in_blocks(side, block_sets, block_shingles) for side in (rows[~rows["other"]], rows[rows["other"]]))
+        found = [_block_links(a, b) for a in left for b in right]
+    return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "n_links": []}, dtype=np.int64)
+
+
+def _block_links(left: pd.DataFrame, right: pd.DataFrame | None = None) -> pd.DataFrame:
+    """Links between two blocks, or within one: each linked set's number of them and its class."""
+    rows = left if right is None else pd.concat([left, right])
     sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
     ids, size, n = rows["id"].to_numpy(), np.array([len(s) for s in sets]), len(sets)
-    right = rows["other"].to_numpy()
-    within = bool(rows["within"].iloc[0])
-    x, y = (np.arange(n),) * 2 if within else (np.flatnonzero(~right), np.flatnonzero(right))
+    x, y = (np.arange(n),) * 2 if right is None else (np.arange(len(left)), np.arange(len(left), n))
     near = np.zeros((n, n), bool)
     if len(x) and len(y):
         _, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -209,10 +228,12 @@ def dense_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """``a, b, n_links``: links of set ``b`` within its group, in parts to be added up, and a set ``a`` that they lead to.
 
     Every two sets of a group (``id, class_id``) meet in one task, unless their sizes alone keep them from being similar.
+    So the sets sent still grow with the square of a group's size, divided by the number that a task holds of one side.
     """
+    block_sets, block_shingles = BLOCK_SETS, BLOCK_SHINGLES
     size = F.length("shingles") / 8
     members = groups.join(sets, "id").withColumn("step", F.floor(F.log(size) / F.log(F.lit(SIZE_STEP)))).checkpoint()
-    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum(size) / BLOCK_SHINGLES))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / block_sets, F.sum(size) / block_shingles) / TASK_BLOCKS)
     steps = members.groupBy("class_id", "step").agg(blocks.alias("blocks")).checkpoint()
     larger = steps.select("class_id", (F.col("step") - 1).alias("step"), F.col("blocks").alias("larger"))
     smaller = steps.select("class_id", (F.col("step") + 1).alias("step"), F.col("blocks").alias("smaller"))
@@ -228,23 +249,15 @@ def dense_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
                 'low', step - 1, 'high', step, 'i', o, 'j', block, 'other', true, 'within', false)))"""
     )
     dealt = placed.select("class_id", "id", "shingles", F.explode(meetings).alias("m")).select("class_id", "id", "shingles", "m.*")
-    return dealt.groupBy("class_id", "low", "high", "i", "j").applyInPandas(_block_links, "a long, b long, n_links long")
+    return dealt.groupBy("class_id", "low", "high", "i", "j").applyInPandas(
+        lambda rows: _task_links(rows, block_sets, block_shingles), "a long, b long, n_links long"
+    )
 
 
 def connected(links: DataFrame) -> DataFrame:
     """``id, class_id`` for every end of ``links`` (``a, b``): the smallest id that links lead to."""
-    both = links.select("a", "b").union(links.select("b", "a")).checkpoint()
-    labels = both.groupBy("a").agg(F.least("a", F.min("b")).alias("class_id")).withColumnRenamed("a", "id").checkpoint()
-    while True:
-        near = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.min("class_id").alias("near"))
-        moved = labels.join(near.withColumnRenamed("a", "id"), "id").select(
-            "id", F.col("class_id").alias("old"), F.least("class_id", "near").alias("class_id")
-        )
-        further = labels.select(F.col("id").alias("class_id"), F.col("class_id").alias("further"))
-        step = moved.join(further, "class_id", "left").select("id", "old", F.least("class_id", "further").alias("class_id")).checkpoint()
-        labels = step.select("id", "class_id")
-        if step.where("old != class_id").isEmpty():
-            return labels
+    found = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return found.select(F.col("node").alias("id"), F.col("component").alias("class_id"))
 
 
 def similar_classes(docs: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def test_links_between_blocks(spark, monkeypatch):
         texts.append(" ".join(words))
     sets = [shingles(t) for t in texts]
     want = [sum(a is not b and len(a & b) >= 0.8 * len(a | b) for b in sets) for a in sets]
-    monkeypatch.setattr("playlog.llm.jaccard_join.BLOCK_SETS", 16)
+    monkeypatch.setattr("playlog.llm.jaccard_join.BLOCK_SETS", 8)
+    monkeypatch.setattr("playlog.llm.jaccard_join.TASK_BLOCKS", 2)
     got = similar_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     found = {r.doc_id: r.n_links for r in got}
     assert sum(found.values()) >= 0.999 * sum(want)
