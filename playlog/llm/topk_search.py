@@ -30,6 +30,10 @@ def _blocks(vectors: DataFrame, name: str) -> DataFrame:
     return vectors.select("id", "vector").mapInPandas(pack, f"{name}_ids binary, {name} binary")
 
 
+# Ids and scores of the best vectors found so far.
+Best = tuple[np.ndarray, np.ndarray]
+
+
 class SortedLists:
     """A block of vectors with each dimension's values in ascending order."""
 
@@ -38,8 +42,8 @@ class SortedLists:
         self.order = np.argsort(matrix, axis=0, kind="stable")
         self.values = np.take_along_axis(matrix, self.order, axis=0)
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors other than ``query_id``; ties go to the smaller id.
+    def search(self, query_id: int, query: np.ndarray, k: int, best: Best) -> Best:
+        """Ids and scores of the ``k`` best vectors among these and ``best``, without ``query_id``; ties go to the smaller id.
 
         Every list is read from the end where it adds most to the score. Once
         the k-th score beats what all lists' next values could still add up to,
@@ -48,9 +52,12 @@ class SortedLists:
         n = len(self.ids)
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
         seen = self.ids == query_id
-        best_ids, best = np.empty(0, np.int64), np.empty(0, np.int64)
+        best_ids, scores = best
         depth, step = 0, FIRST_DEPTH if len(up) + len(down) else n
         while depth < n:
+            bound = self.values[n - 1 - depth, up] @ query[up] + self.values[depth, down] @ query[down]
+            if len(scores) == k and scores[-1] > bound:
+                break
             upto = min(n, depth + step)
             if len(up) + len(down):
                 reached = np.concatenate(
@@ -64,14 +71,11 @@ class SortedLists:
             seen |= fresh
             rows = np.flatnonzero(fresh)
             best_ids = np.concatenate([best_ids, self.ids[rows]])
-            best = np.concatenate([best, self.matrix[rows] @ query])
-            top = np.lexsort((best_ids, -best))[:k]
-            best_ids, best = best_ids[top], best[top]
-            bound = self.values[n - upto, up] @ query[up] + self.values[upto - 1, down] @ query[down]
-            if len(best) == k and best[-1] > bound:
-                break
+            scores = np.concatenate([scores, self.matrix[rows] @ query])
+            top = np.lexsort((best_ids, -scores))[:k]
+            best_ids, scores = best_ids[top], scores[top]
             depth, step = upto, 2 * step
-        return best_ids, best
+        return best_ids, scores
 
 
 def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -83,26 +87,30 @@ def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int) -> DataF
     padded with zeros. Scores are exact within 64 bits. A query id that
     repeats is searched once, with its smallest vector.
 
-    Vectors and queries meet block by block, and each pair of blocks returns at
-    most ``k`` rows a query.
+    Vectors and queries meet block by block. A task goes on with the scores that it
+    has found in earlier blocks, and returns at most ``k`` rows a query.
     """
     complete = F.col("id").isNotNull() & F.col("vector").isNotNull()
     asked = queries.where(complete).groupBy("id").agg(F.min("vector").alias("vector"))
     asked = _blocks(asked.coalesce(max(1, -(-asked.count() // BLOCK))), "query")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: dict[int, Best] = {}
+        nothing = np.empty(0, np.int64), np.empty(0, np.int64)
+        held, lists = None, None
         for batch in batches:
             for ids, data, query_ids, query_data in batch[["data_ids", "data", "query_ids", "query"]].itertuples(index=False):
-                ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
-                matrix = np.frombuffer(data, np.int64).reshape(len(ids), -1)
+                query_ids = np.frombuffer(query_ids, np.int64)
                 wanted = np.frombuffer(query_data, np.int64).reshape(len(query_ids), -1)
-                width = max(matrix.shape[1], wanted.shape[1])
-                matrix = np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])))
-                wanted = np.pad(wanted, ((0, 0), (0, width - wanted.shape[1])))
-                lists = SortedLists(ids, matrix)
+                if held != (ids, wanted.shape[1]):  # one block of vectors meets several of queries in a row
+                    held, ids = (ids, wanted.shape[1]), np.frombuffer(ids, np.int64)
+                    matrix = np.frombuffer(data, np.int64).reshape(len(ids), -1)
+                    lists = SortedLists(ids, np.pad(matrix, ((0, 0), (0, max(0, wanted.shape[1] - matrix.shape[1])))))
+                wanted = np.pad(wanted, ((0, 0), (0, lists.matrix.shape[1] - wanted.shape[1])))
                 for query_id, query in zip(query_ids.tolist(), wanted):
-                    found, scores = lists.search(query_id, query, k)
-                    yield pd.DataFrame({"query_id": query_id, "id": found, "score": scores})
+                    best[query_id] = lists.search(query_id, query, k, best.get(query_id, nothing))
+        for query_id, (found, scores) in best.items():
+            yield pd.DataFrame({"query_id": query_id, "id": found, "score": scores})
 
     # The stated queries, in blocks, against every block of vectors.
     pairs = _blocks(vectors.where(complete), "data").join(asked, F.lit(True))
