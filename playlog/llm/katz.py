@@ -30,6 +30,8 @@ from playlog.llm.binaries import packed, unpacked
 from playlog.llm.storage import stored, stored_meanwhile, text_buckets
 
 BLOCK_BYTES = 3 << 20
+# Bytes of text whose words and pairs make up one bucket.
+BUCKET_BYTES = 8 << 20
 # Marks before a text's first word and after its last.
 START, END = 0, 1
 # Counts up to this are discounted.
@@ -267,7 +269,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     added to each. Other columns are ignored. Without training texts nothing is known.
     """
     text = F.coalesce("text", F.lit("")).alias("text")
-    buckets = text_buckets(docs, training)
+    buckets = text_buckets(docs, training, bucket_bytes=BUCKET_BYTES)
     model, totals = train_katz(training.select(text), buckets)
     unknown, space = totals["unknown"], totals["tokens"] + 0.5 * (totals["words"] + 1)
     common = model.where(F.col("kind").isin(COMMON_WORDS, COMMON_PAIRS)).toPandas()
