@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import duck, rows, same_bag, sql_rows
 
-MODULES = ["reports", "profiling", "listeners", "ingest", "analyses", "tables", "streams", "steps"]
+MODULES = ["reports", "profiling", "listeners", "ingest", "analyses", "habits", "tables", "streams", "steps"]
 
 
 def _pairs():
