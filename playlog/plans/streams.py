@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.durations import hours_of, minutes_of
-from playlog.plans.common import PLAYS_SQL, sql_hours
+from playlog.plans.common import PLAYS_SQL, SQL_WALL, sql_hours
 from playlog.schema import HISTORY_COLUMNS, LISTEN_EVENTS, PLAYS_COLUMNS
 from playlog.sources.tables import work_dir
-from playlog.streaming import jobs
+from playlog.streaming import alerts, jobs
 from playlog.streaming.io import history_stream, latest_snapshot
 
 
@@ -95,3 +95,25 @@ def stream_listening_sessions(spark: SparkSession, data_dir: str, base: str | No
     out, ck = _dirs(spark, "stream-sessions", base)
     jobs.keep_sessions_current(jobs.curated(_raw(spark, data_dir)), out, ck)
     return latest_snapshot(spark, posixpath.join(out, "sessions"))
+
+
+def stream_country_alerts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Alerts for accounts that play in two countries at once, a sign that a password is shared or stolen.
+
+    All files available at the first call form one batch, in which no play is late.
+    """
+    out, ck = _dirs(spark, "stream-alerts", base)
+    alerts.keep_country_alerts(_raw(spark, data_dir), out, ck)
+    utc = [F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(c).cast("timestamp_ntz")).alias(c) for c in ("overlap_start", "overlap_end")]
+    return spark.read.parquet(out).select("account_id", "country", "other_country", *utc)
+
+
+STREAM_COUNTRY_ALERTS_SQL = f"""
+WITH x AS (
+  SELECT DISTINCT account_id, conn_country AS country, epoch_ms(w) - ms_played AS s, epoch_ms(w) AS e
+  FROM (SELECT account_id, conn_country, ms_played, {SQL_WALL} AS w FROM listen_events)
+  WHERE w IS NOT NULL AND conn_country <> 'ZZ' AND ms_played BETWEEN 1 AND 12 * 3600000)
+SELECT a.account_id, a.country, b.country AS other_country,
+       make_timestamp(greatest(a.s, b.s) * 1000) AS overlap_start, make_timestamp(least(a.e, b.e) * 1000) AS overlap_end
+FROM x a JOIN x b ON a.account_id = b.account_id AND a.country < b.country AND a.s < b.e AND b.s < a.e
+"""

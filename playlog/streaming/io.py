@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from playlog.schema import HISTORY_SCHEMA
 from playlog.sources.tables import hadoop_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A join of streams keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def history_stream(
@@ -39,12 +43,14 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     For state that grows with the input. A query goes on with the store that its checkpoint began with.
     """
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def run_available(query_builder, checkpoint: str, every: str | None = None):
