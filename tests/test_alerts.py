@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import random
 
+import pytest
+
 from playlog.schema import HISTORY_SCHEMA
 from playlog.streaming.alerts import country_alerts, keep_country_alerts
 from playlog.streaming.io import history_stream
@@ -14,6 +16,15 @@ START = dt.datetime(2023, 5, 1)
 MINUTE = 60_000
 
 
+@pytest.fixture
+def few_partitions(spark):
+    """Each partition has stores of its own, which take longer to open than these few plays need."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def history(spark, plays):
     """Raw history rows for ``(account, country, end in minutes, length in minutes)``."""
     made = []
@@ -52,7 +63,7 @@ def test_table_of_plays(spark):
     assert country_alerts(history(spark, plays).limit(0)).count() == 0
 
 
-def test_plays_of_different_batches_meet_and_old_ones_are_forgotten(spark, scratch):
+def test_plays_of_different_batches_meet_and_old_ones_are_forgotten(spark, scratch, few_partitions):
     base = os.path.join(scratch, "alerts")
     src, out, ck = (os.path.join(base, x) for x in ("src", "out", "ck"))
     day = 24 * 60
