@@ -16,6 +16,9 @@ from playlog.operators.sequences import HOUR_MS
 
 CELL = ["account_id", "hour"]
 
+# Plays that one task puts in order. Its sorts and windows hold about 1 KB for each.
+PLAYS_PER_TASK = 250_000
+
 
 def _instant(ms: Column) -> Column:
     """Milliseconds since 1970 as UTC wall time."""
@@ -51,8 +54,10 @@ def simultaneous_use(p: DataFrame, device: str = "device") -> DataFrame:
     of the stretch, in order.
     """
     # All windows and groups up to the last step lie inside an hour of an account, so rows are shuffled once.
+    # More plays make more tasks, not larger ones.
+    tasks = p.count() // PLAYS_PER_TASK + 1
     whole = Window.partitionBy(*CELL)
-    pieces = _hourly_pieces(p, device).withColumns({"first": F.min("device").over(whole), "last": F.max("device").over(whole)})
+    pieces = _hourly_pieces(p, device).repartition(tasks, *CELL).withColumns({"first": F.min("device").over(whole), "last": F.max("device").over(whole)})
     shared = pieces.where("first < last").withColumn("devices", F.array_sort(F.collect_set("device").over(whole)))
     # Devices have numbers: when one is left, the running total of numbers names it.
     shared = shared.withColumn("number", F.array_position("devices", F.col("device")))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
+from playlog.operators import overlaps
 from playlog.operators.overlaps import simultaneous_use
 
 EPOCH = dt.datetime(2023, 5, 1)
@@ -54,3 +56,12 @@ def test_device_that_plays_on_around_the_stretch(spark):
     found = result(spark, rows)
     assert found == plain(rows)
     assert [f[3] for f in found] == [["car", "phone"], ["phone", "tv"], ["car", "phone", "tv"]]
+
+
+def test_more_plays_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "PLAYS_PER_TASK", 10)
+    rows = [(a, i * 600_000, 900_000, "ab"[i % 2]) for a in range(4) for i in range(1, 11)]
+    assert result(spark, rows) == plain(rows)
+    plays = spark.createDataFrame([(a, "2023-05-01T00:00:00Z", ms, d) for a, _, ms, d in rows], "account_id long, ts string, ms_played long, device string")
+    plan = overlaps.simultaneous_use(plays)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(account_id#\d+L, hour#\d+L, 5\)", plan)
