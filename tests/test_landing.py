@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from playlog.operators import ingest as ing
 from playlog.operators import profiling as pr
 from playlog.plans import ingest as ingest_jobs
 from playlog.plans.common import history
+from playlog.sources import landing
 from playlog.sources.landing import write_files
 from playlog.streaming.jobs import ingest_landing_stream
 
@@ -60,6 +62,29 @@ def test_landing_stream_loads_each_file_once(spark, scratch):
     assert quarantined == {"landing/u2/c.json": "type_mismatch", "landing/u2/d.json": "not_array"}
 
 
+def test_files_are_written_in_small_pieces(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "PIECE_BYTES", 5)
+    # Made-up texts; letters of several bytes are cut, too.
+    texts = {"a/1.json": "aä€" * 40, "a/2.json": "", "b/3.json": None, "b/4.json": "x" * 5, "b/5.json": "é" * 5}
+    df = spark.createDataFrame(list(texts.items()), "path string, body string").coalesce(1)
+    assert landing.file_pieces(df).selectExpr("max(octet_length(bytes))").first()[0] == 5
+    folder = os.path.join(scratch, "pieces")
+    assert write_files(df, folder) == len(texts)
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "rb") as f:
+            assert f.read() == (text or "").encode("utf-8")
+
+
+def test_tasks_get_few_pieces_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    big = spark.range(60, numPartitions=1).selectExpr("string(id) AS path", "repeat('x', 1 << 20) AS body")
+    with landing.session_settings(spark, landing.SMALL_BATCHES):
+        assert landing.file_pieces(big).mapInArrow(sizes, "size long").selectExpr("max(size)").first()[0] < 6 * landing.PIECE_BYTES
+
+
 def test_rule_breaks_table_holds_flagged_rows(spark, small_dir):
     raw = history(spark, small_dir)
     flagged = pr.flag_rule_breaks(raw)
