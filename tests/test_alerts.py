@@ -83,3 +83,17 @@ def test_plays_of_different_batches_meet_and_old_ones_are_forgotten(spark, scrat
     # Only plays of the last day or so are still waiting.
     state = spark.read.format("statestore").option("joinSide", "left").option("operatorId", 0).load(ck)
     assert state.where("value.account_id <> 9").count() == 0 and state.count() > 0
+
+
+def test_plays_of_a_slot_wait_together(spark, scratch, few_partitions):
+    base = os.path.join(scratch, "together")
+    src, out, ck = (os.path.join(base, x) for x in ("src", "out", "ck"))
+    many = [(1, "AU", 10 * i + 10, 5) for i in range(20)]
+    arriving = [many, [(1, "NZ", 55, 30)], [many[3], (1, "NZ", 55, 30), (1, "NZ", 56, 30)]]
+    for i, plays in enumerate(arriving):
+        history(spark, plays).coalesce(1).write.parquet(os.path.join(src, str(i)))
+        keep_country_alerts(history_stream(spark, os.path.join(src, "*")), out, ck)
+        if i == 0:
+            assert spark.read.format("statestore").option("joinSide", "left").option("operatorId", 0).load(ck).count() == 1
+    # Records that arrive again raise no alert again.
+    assert alerts(spark.read.parquet(out)) == plain([p for plays in arriving for p in plays])
