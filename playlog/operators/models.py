@@ -15,12 +15,15 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.functions.sizing import broadcast_if_small
+from playlog.functions.sizing import broadcast_if_small, spread
 from playlog.sources.tables import checkpoint_root
 
 # Listener-artist counts that one block of the factorization holds.
 RATINGS_PER_BLOCK = 2_000_000
 
+# Plays that a task of the skip model holds as vectors.
+PLAYS_PER_TASK = 500_000
+
 # Categorical and numeric inputs of the skip model; ``skipped`` itself is never a feature.
 SKIP_CATEGORIES = ["reason_end", "reason_start", "platform", "conn_country"]
 SKIP_NUMBERS = ["log_ms", "shuffle_f", "offline_f", "hour_f", "day_num_f"]
@@ -41,6 +44,11 @@ def skip_features(p: DataFrame) -> DataFrame:
     )
 
 
+def skip_inputs(p: DataFrame) -> DataFrame:
+    """Model inputs and ``label`` only; more plays make more partitions, not larger ones."""
+    return spread(skip_features(p).select(*SKIP_CATEGORIES, *SKIP_NUMBERS, "label"), p.count() // PLAYS_PER_TASK + 1)
+
+
 def skip_pipeline() -> Pipeline:
     indexed = [f"{c}_i" for c in SKIP_CATEGORIES]
     encoded = [f"{c}_v" for c in SKIP_CATEGORIES]
@@ -55,11 +63,11 @@ def skip_pipeline() -> Pipeline:
 
 
 def train_skip_model(train: DataFrame) -> PipelineModel:
-    return skip_pipeline().fit(skip_features(train))
+    return skip_pipeline().fit(skip_inputs(train))
 
 
 def skip_auc(model: PipelineModel, test: DataFrame) -> float:
-    scored = model.transform(skip_features(test))
+    scored = model.transform(skip_inputs(test))
     return BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from playlog.operators import models
 from playlog.plans import models as model_jobs
 from playlog.plans.common import plays_with_account
@@ -16,6 +18,13 @@ def test_skip_model_quality(spark, data_root):
     assert row.auc >= 0.85
 
 
+def test_skip_model_holds_few_plays_per_task(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(models, "PLAYS_PER_TASK", 100)
+    p = plays_with_account(spark, small_dir).withColumns({"conn_country": F.lit("AU"), "offline": F.lit(False)}).limit(1000)
+    inputs = models.skip_inputs(p)
+    assert inputs.rdd.getNumPartitions() == 11 and inputs.count() == 1000
+
+
 def test_dense_ids_are_unique_and_dense(spark, small_dir):
     p = plays_with_account(spark, small_dir)
     ids = models.dense_ids(p, "artist_name", "item", buckets=16).collect()
