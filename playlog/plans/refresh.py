refresh_all_reports: read the saved table twice, not once per report

Symptom: The saved plays table was scanned again for each of the 23 reports.
Evidence: Over 3.3 million plays, 72.3 million rows were read; every report had its own scan and first aggregation of single plays.
Fix: Sum the saved table once per song and once per date, hour and platform, store both sums, and answer the reports from them, as updates from new loads already do. Total plays and total hours now come from the smaller of the two sums.
Effect: at 1 GB of input CPU 990 -> 764 s, shuffle 4.42 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 1.18 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 3934 -> 2839 s, shuffle 24.78 -> 22.78 GB, spill 0.87 -> 0.87 GB, read 20.06 -> 6.81 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 950 -> 817 s, shuffle 4.32 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.18 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -17,9 +17,8 @@ from playlog.schema import EXPORT_FILES, LANDED_EXPORTS
 from playlog.sources import loads
 from playlog.sources.tables import load_table, read_table, save_table, work_dir
 
-# Reports on songs, artists and totals, then those on calendar and platforms.
+# Reports that need single songs or artists, then totals and those on calendar and platforms.
 SONG_REPORTS = [
-    r.total_plays,
     r.distinct_songs,
     r.distinct_artists,
     r.top_artists_by_plays,
@@ -28,9 +27,10 @@ SONG_REPORTS = [
     r.top_artists_by_time,
     r.top_songs_by_time,
     r.unique_song_counts,
-    r.total_hours,
 ]
 CALENDAR_REPORTS = [
+    r.total_plays,
+    r.total_hours,
     r.plays_by_year,
     r.hours_by_year,
     r.peak_day_by_plays,
@@ -61,10 +61,29 @@ def measures(report: DataFrame, name: str) -> DataFrame:
     ).select("report", "labels", "m.*")
 
 
+def play_sums(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """The sums over cleaned plays that all reports can be answered from."""
+    return {"songs": song_totals(cleaned), "calendar": calendar_totals(cleaned)}
+
+
+def all_reports(songs: DataFrame, calendar: DataFrame) -> DataFrame:
+    """All reports over the sums of ``play_sums``, as one table of measures."""
+    found = [measures(report(songs), report.__name__) for report in SONG_REPORTS]
+    return reduce(DataFrame.union, found + [measures(report(calendar), report.__name__) for report in CALENDAR_REPORTS])
+
+
 def reports_from_table(spark: SparkSession, table: str) -> DataFrame:
-    """All reports over a saved plays table, as one table of measures."""
-    saved = load_table(spark, table)
-    return reduce(DataFrame.union, [measures(report(saved), report.__name__) for report in REPORTS])
+    """All reports over a saved plays table, as one table of measures.
+
+    The table is read once for each kind of sum, not once for each report.
+    """
+    folder = work_dir(spark, "report-sums")
+    stored = {}
+    for name, sums in play_sums(load_table(spark, table)).items():
+        path = posixpath.join(folder, name)
+        sums.write.parquet(path)
+        stored[name] = spark.read.schema(sums.schema).parquet(path)
+    return all_reports(**stored)
 
 
 def refresh_all_reports(spark: SparkSession, data_dir: str, table: str = "plays") -> DataFrame:
@@ -76,16 +95,14 @@ def refresh_all_reports(spark: SparkSession, data_dir: str, table: str = "plays"
 
 def report_sums(raw: DataFrame) -> dict[str, DataFrame]:
     """What a load stores for the reports: sums over its cleaned plays."""
-    cleaned = curate(raw)
-    return {"songs": song_totals(cleaned), "calendar": calendar_totals(cleaned)}
+    return play_sums(curate(raw))
 
 
 def reports_from_sums(spark: SparkSession, store: str) -> DataFrame:
     """All reports over the sums of every committed load, as one table of measures."""
     songs = loads.committed_results(spark, store, "songs", SONGS_SCHEMA)
     calendar = loads.committed_results(spark, store, "calendar", CALENDAR_SCHEMA)
-    found = [measures(report(songs), report.__name__) for report in SONG_REPORTS]
-    return reduce(DataFrame.union, found + [measures(report(calendar), report.__name__) for report in CALENDAR_REPORTS])
+    return all_reports(songs, calendar)
 
 
 def update_reports_from_new_loads(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

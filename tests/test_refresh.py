@@ -7,10 +7,10 @@ import os
 from playlog.operators import reports
 from playlog.operators.cleaning import curate
 from playlog.plans.common import history, plays
-from playlog.plans.refresh import REPORTS, refresh_all_reports, report_sums, update_reports_from_new_loads
-from playlog.schema import EXPORT_FILES, HISTORY_COLUMNS, LANDED_EXPORTS, LISTEN_EVENTS
+from playlog.plans.refresh import REPORTS, refresh_all_reports, report_sums, reports_from_table, update_reports_from_new_loads
+from playlog.schema import EXPORT_FILES, HISTORY_COLUMNS, HISTORY_SCHEMA, LANDED_EXPORTS, LISTEN_EVENTS
 from playlog.sources import loads
-from playlog.sources.tables import load_table, read_table
+from playlog.sources.tables import load_table, read_table, save_table
 from tests.helpers import norm, rows, same_bag
 
 
@@ -32,6 +32,30 @@ def test_saved_table_gives_the_same_reports(spark, odd_dir):
     assert same_bag(found, want)
 
 
+def test_reports_do_not_each_read_the_saved_table(spark, small_dir):
+    found = refresh_all_reports(spark, small_dir, "refreshed_once")
+    assert not set(found.inputFiles()) & set(load_table(spark, "refreshed_once").inputFiles())
+
+
+def test_missing_values_and_repeated_plays_in_the_saved_table(spark):
+    # Plays made up for this test: (artist, track, ms_played, platform, ts).
+    made = [
+        ("a", "x", 5_000_000, "Windows 10", "2023-05-01T10:00:00Z"),
+        ("a", "x", 5_000_000, "Windows 10", "2023-05-01T10:00:00Z"),
+        ("a", "y", None, None, "2024-02-29T23:59:59Z"),
+        ("b", "x", 7_200_000, "android", "no time"),
+        ("", "", None, "other", None),
+        (None, "x", 9_000_000, "android", "2023-05-01T10:00:00Z"),
+    ]
+    names = ["master_metadata_album_artist_name", "master_metadata_track_name", "ms_played", "platform", "ts"]
+    given = [dict(zip(names, row), master_metadata_album_album_name="z") for row in made]
+    for name, raw in (("made_plays", given), ("no_plays", [])):
+        cleaned = curate(spark.createDataFrame([tuple(x.get(c) for c in HISTORY_SCHEMA.fieldNames()) for x in raw], HISTORY_SCHEMA))
+        save_table(cleaned, name)
+        want = [m for report in REPORTS for m in _as_measures(report.__name__, report(cleaned))]
+        assert same_bag(rows(reports_from_table(spark, name)), want)
+
+
 def test_reports_on_the_saved_table_parse_no_time_and_read_their_years(spark, small_dir):
     refresh_all_reports(spark, small_dir, "refreshed")
     saved = load_table(spark, "refreshed")
