@@ -137,14 +137,17 @@ def ingest_landing_stream(
     def load(batch: DataFrame, batch_id: int) -> None:
         earlier = latest_snapshot(spark, waiting, before=batch_id)
         present = batch if earlier is None else batch.unionByName(earlier)
-        tagged = present.join(catalog().select("path", "account_id", "file_id"), "path", "left").persist()
-        tagged.where("file_id IS NULL").select("path", "body").write.mode("overwrite").parquet(
+        tagged = present.join(catalog().select("path", "account_id", "file_id"), "path", "left")
+        # A file without ids waits unparsed. Of the texts, only those of waiting and malformed files are written again.
+        parsable = tagged.withColumn("text", F.col("body")).withColumn("body", F.when(F.col("file_id").isNotNull(), F.col("body")))
+        text = F.when(F.col("reason").isNotNull(), F.col("text"))
+        checked = ing.check_files(parsable).withColumn("body", text).drop("text").persist()
+        checked.where("file_id IS NULL").select("path", "body").write.mode("overwrite").parquet(
             posixpath.join(waiting, f"v={batch_id}")
         )
-        checked = ing.check_files(tagged.where("file_id IS NOT NULL")).persist()
-        records(ing.file_records(checked), batch_id)
-        quarantine(checked.where(F.col("reason").isNotNull()).select("file_id", "path", "reason", "body"), batch_id)
+        known = checked.where("file_id IS NOT NULL")
+        records(ing.file_records(known), batch_id)
+        quarantine(known.where(F.col("reason").isNotNull()).select("file_id", "path", "reason", "body"), batch_id)
         checked.unpersist()
-        tagged.unpersist()
 
     return run_available(named.writeStream.foreachBatch(load), checkpoint, every)

@@ -62,6 +62,29 @@ def test_landing_stream_loads_each_file_once(spark, scratch):
     assert quarantined == {"landing/u2/c.json": "type_mismatch", "landing/u2/d.json": "not_array"}
 
 
+def test_landing_stream_keeps_a_batch_once_and_texts_untouched(spark, scratch, monkeypatch):
+    frame = type(spark.range(0))
+    persist, kept = frame.persist, []
+    monkeypatch.setattr(frame, "persist", lambda df, *level: persist(kept.append(df) or df, *level))
+    folder, out = os.path.join(scratch, "kept_once"), os.path.join(scratch, "kept_once_out")
+    write_files(_landed(spark, set(BODIES)), folder)
+    known = {"u1/a.json", "u2/c.json"}
+
+    def run():
+        ingest_landing_stream(spark, folder, lambda: _landed(spark, known), out, os.path.join(out, "_ck"), pattern="landing/*/*.json")
+        return {part: {r.path: r.body for r in spark.read.parquet(os.path.join(out, part)).collect()} for part in ("waiting/v=0", "quarantine")}
+
+    found = run()
+    assert len(kept) == 1
+    assert found["waiting/v=0"] == {f"landing/{n}": BODIES[n] for n in ("u1/b.json", "u2/d.json")}
+    assert found["quarantine"] == {"landing/u2/c.json": BODIES["u2/c.json"]}
+    # Waiting files are checked once their ids are there, with the next batch.
+    known |= set(BODIES)
+    write_files(spark.createDataFrame([("landing/u3/e.json", "[]")], "path string, body string"), folder)
+    assert run()["quarantine"] == {f"landing/{n}": BODIES[n] for n in ("u2/c.json", "u2/d.json")}
+    assert spark.read.parquet(os.path.join(out, "records")).count() == 3
+
+
 def test_files_are_written_in_small_pieces(spark, scratch, monkeypatch):
     monkeypatch.setattr(landing, "PIECE_BYTES", 5)
     # Made-up texts; letters of several bytes are cut, too.
