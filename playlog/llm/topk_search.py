op10_topk_search: read the sorted lists for many queries at once

Symptom: The search spent nearly all its CPU time in Python, 1,044 of 1,165 seconds per GB of vectors.
Evidence: Over vectors of 64 dimensions, the lists had reached every vector of a block at a depth of 240, but each query read on to a depth of about 2,000, marking places for vectors that it had scored long before. Each query did this alone and scored with slow integer products.
Fix: Put a block's vectors in the order in which its sorted lists reach them, once for all queries. Groups of queries get the scores of the next vectors as one matrix product, in floats where these are exact, and a query ends when its bound is met or every vector is read. Each task returns its results in a few batches, not one per query.
Effect: at 0.6 GB of input CPU 246 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 7820 -> 497 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 834 -> 29 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 211 -> 148 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Vectors in one block; a task holds one block of vectors and one of queries.
 BLOCK = 4096
 FIRST_DEPTH = 16
+# Queries searched together.
+GROUP = 64
 
 
 def _blocks(vectors: DataFrame, name: str) -> DataFrame:
@@ -34,48 +36,70 @@ def _blocks(vectors: DataFrame, name: str) -> DataFrame:
 Best = tuple[np.ndarray, np.ndarray]
 
 
-class SortedLists:
-    """A block of vectors with each dimension's values in ascending order."""
+def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers, a row for each query.
 
-    def __init__(self, ids: np.ndarray, matrix: np.ndarray):
-        self.ids, self.matrix = ids, matrix
-        self.order = np.argsort(matrix, axis=0, kind="stable")
-        self.values = np.take_along_axis(matrix, self.order, axis=0)
+    Floats hold whole numbers up to 2**53 exactly and are multiplied much faster, so larger ones alone stay integers.
+    """
+    largest = [max(int(x.max(initial=0)), -int(x.min(initial=0))) for x in (queries, vectors)]
+    if queries.shape[1] * largest[0] * largest[1] < 2**53:
+        return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
+    return queries @ vectors.T
+
+
+def _best_of(best: Best, ids: np.ndarray, scores: np.ndarray, k: int) -> Best:
+    """The ``k`` highest scores among ``best`` and these; ties go to the smaller id."""
+    ids, scores = np.concatenate([best[0], ids]), np.concatenate([best[1], scores])
+    if len(scores) > k:
+        high = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[high], scores[high]
+    top = np.lexsort((ids, -scores))[:k]
+    return ids[top], scores[top]
 
-    def search(self, query_id: int, query: np.ndarray, k: int, best: Best) -> Best:
-        """Ids and scores of the ``k`` best vectors among these and ``best``, without ``query_id``; ties go to the smaller id.
 
-        Every list is read from the end where it adds most to the score. Once
-        the k-th score beats what all lists' next values could still add up to,
-        no unread vector can enter the result.
+class SortedLists:
+    """A block of vectors with each dimension's values in ascending order.
+
+    All lists are read from both ends at once. ``depths`` says how far they are
+    read when they reach a vector first, and the vectors stand in that order.
+    """
+
+    def __init__(self, ids: np.ndarray, matrix: np.ndarray):
+        n = len(ids)
+        from_end = np.minimum(np.arange(n), np.arange(n)[::-1])
+        depths = np.full(n, (n - 1) // 2)
+        for column in matrix.T:
+            order = np.argsort(column, kind="stable")
+            depths[order] = np.minimum(depths[order], from_end)
+        reached = np.argsort(depths, kind="stable")
+        self.ids, self.matrix, self.depths = ids[reached], matrix[reached], depths[reached]
+        self.values = np.sort(matrix, axis=0)
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, best: list[Best]) -> list[Best]:
+        """For each query, ids and scores of the ``k`` best vectors among these and its ``best``, without its own id.
+
+        A query ends once its k-th score beats what all lists' next values could
+        still add up to, as no unread vector can then enter its result. The
+        others get the scores of all vectors that the lists reach next.
         """
-        n = len(self.ids)
-        up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        seen = self.ids == query_id
-        best_ids, scores = best
-        depth, step = 0, FIRST_DEPTH if len(up) + len(down) else n
-        while depth < n:
-            bound = self.values[n - 1 - depth, up] @ query[up] + self.values[depth, down] @ query[down]
-            if len(scores) == k and scores[-1] > bound:
+        best, n = list(best), len(self.ids)
+        going = np.arange(len(queries))
+        read, depth, step = 0, 0, FIRST_DEPTH
+        while read < n:
+            bound = np.maximum(queries, 0) @ self.values[n - 1 - depth] + np.minimum(queries, 0) @ self.values[depth]
+            going = np.array([i for i in going if len(best[i][1]) < k or best[i][1][-1] <= bound[i]], int)
+            if not len(going):
                 break
-            upto = min(n, depth + step)
-            if len(up) + len(down):
-                reached = np.concatenate(
-                    [self.order[n - upto : n - depth, up].ravel(), self.order[depth:upto, down].ravel()]
-                )
-                fresh = np.zeros(n, bool)
-                fresh[reached] = True
-            else:
-                fresh = np.ones(n, bool)
-            fresh &= ~seen
-            seen |= fresh
-            rows = np.flatnonzero(fresh)
-            best_ids = np.concatenate([best_ids, self.ids[rows]])
-            scores = np.concatenate([scores, self.matrix[rows] @ query])
-            top = np.lexsort((best_ids, -scores))[:k]
-            best_ids, scores = best_ids[top], scores[top]
-            depth, step = upto, 2 * step
-        return best_ids, scores
+            depth, step = depth + step, 2 * step
+            upto = int(np.searchsorted(self.depths, depth))
+            ids = self.ids[read:upto]
+            for i, scores in zip(going, _products(queries[going], self.matrix[read:upto])):
+                fits = scores >= best[i][1][-1] if len(best[i][1]) == k else np.ones(len(ids), bool)
+                if fits.any():
+                    fits &= ids != query_ids[i]
+                    best[i] = _best_of(best[i], ids[fits], scores[fits], k)
+            read = upto
+        return best
 
 
 def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -107,10 +131,15 @@ def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int) -> DataF
                     matrix = np.frombuffer(data, np.int64).reshape(len(ids), -1)
                     lists = SortedLists(ids, np.pad(matrix, ((0, 0), (0, max(0, wanted.shape[1] - matrix.shape[1])))))
                 wanted = np.pad(wanted, ((0, 0), (0, lists.matrix.shape[1] - wanted.shape[1])))
-                for query_id, query in zip(query_ids.tolist(), wanted):
-                    best[query_id] = lists.search(query_id, query, k, best.get(query_id, nothing))
-        for query_id, (found, scores) in best.items():
-            yield pd.DataFrame({"query_id": query_id, "id": found, "score": scores})
+                for at in range(0, len(query_ids), GROUP):
+                    group = query_ids[at : at + GROUP]
+                    before = [best.get(i, nothing) for i in group.tolist()]
+                    best.update(zip(group.tolist(), lists.search(group, wanted[at : at + GROUP], k, before)))
+        answered = list(best)
+        for at in range(0, len(answered), BLOCK):
+            some = answered[at : at + BLOCK]
+            found, scores = (np.concatenate([best[i][part] for i in some]) for part in (0, 1))
+            yield pd.DataFrame({"query_id": np.repeat(some, [len(best[i][0]) for i in some]), "id": found, "score": scores})
 
     # The stated queries, in blocks, against every block of vectors.
     pairs = _blocks(vectors.where(complete), "data").join(asked, F.lit(True))
